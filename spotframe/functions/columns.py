@@ -67,9 +67,15 @@ def add_hours(ts: Column | str, hours: Column | str | int) -> Column:
 
 
 def decimal_text(c: Column | str, places: int = 4) -> Column:
-    """A number as plain decimal text with a fixed number of places; NULL stays NULL."""
+    """A number as plain decimal text with a fixed number of places; NULL stays NULL.
+
+    Rounds the exact binary value half to even, as C and Python formatting
+    do (``format_string`` would round the shortest decimal text instead, so
+    0.00735, stored just below the half, would become 0.0074).  The grouping
+    commas ``format_number`` inserts are removed.
+    """
     c = _col(c)
-    return F.when(c.isNotNull(), F.format_string(f"%.{places}f", c))
+    return F.regexp_replace(F.format_number(c, places), ",", "")
 
 
 def request_url(base: str, day: Column | str, zone: Column | str) -> Column:

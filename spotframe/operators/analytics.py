@@ -202,10 +202,21 @@ def describe_prices(prices: DataFrame, zones=None, start=None, end=None, approx:
     return stats.select(
         "zone",
         "Count",
-        *[(v if approx else F.bround(v, 4)).cast("double").alias(k) for k, v in figures.items()],
+        *[(v if approx else round_half_even(v, 4)).cast("double").alias(k) for k, v in figures.items()],
     )
 
 
+def round_half_even(c, places: int):
+    """Round to ``places`` decimals, halves to even, on the scaled binary value.
+
+    Scaling first (``x * 10^places``) and rounding to an integer matches how
+    array libraries round doubles; rounding the shortest decimal text instead
+    would treat values such as -0.01275 (stored just above the half) as ties.
+    """
+    scale = float(10**places)
+    return F.bround(c * scale, 0) / scale
+
+
 def price_box_stats(prices: DataFrame, zones=None, start=None, end=None, approx: bool = False) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of NOK prices per zone.
 

@@ -1,0 +1,438 @@
+"""Independent SQL statements of what the jobs compute, for checking them.
+
+Each constant is a DuckDB query over the input tables registered as views
+under their own names (``zones``, ``spot_prices``, ``raw_prices``,
+``fetch_log``).  They restate each job's definition with plain joins and
+window functions, without the distributed tricks the jobs use, so comparing
+the two catches mistakes in either.  Jobs whose output holds the run time
+(merges stamping ``ingested_at``) have no statement here.
+"""
+
+from __future__ import annotations
+
+# ISO-8601 instant with an offset or Z.
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+_HOUR_US = "3600000000"
+
+
+def _utc(col: str) -> str:
+    return f"({col} AT TIME ZONE 'UTC')"
+
+
+_PUBLIC = "zone, time_start, time_end, nok_per_kwh, eur_per_kwh, exr, source"
+
+SCAN_PRICES_SQL = f"SELECT {_PUBLIC} FROM spot_prices"
+
+QUERY_PRICES_SQL = f"SELECT {_PUBLIC} FROM spot_prices ORDER BY zone, time_start"
+
+PREVIEW_PRICES_SQL = f"""
+SELECT zone, strftime({_utc('time_start')}, '%Y-%m-%d %H:%M') AS time_start,
+       printf('%.4f', nok_per_kwh) AS nok_per_kwh, printf('%.4f', eur_per_kwh) AS eur_per_kwh,
+       (SELECT count(*) FROM spot_prices) AS total_rows
+FROM spot_prices ORDER BY zone, time_start LIMIT 48
+"""
+
+_CALENDAR = f"""
+SELECT p.zone, p.time_start, p.time_end, p.nok_per_kwh, p.eur_per_kwh, p.exr, p.source,
+       CAST(hour({_utc('p.time_start')}) AS INTEGER) AS hour,
+       dayname({_utc('p.time_start')}) AS day_of_week,
+       CAST({_utc('p.time_start')} AS DATE) AS date,
+       z.label AS zone_label
+FROM spot_prices p LEFT JOIN zones z ON z.zone = p.zone
+"""
+
+DASHBOARD_PRICES_SQL = _CALENDAR
+
+DEFAULT_WINDOW_PRICES_SQL = f"""
+WITH s AS (
+  SELECT zone, min(CAST({_utc('time_start')} AS DATE)) AS first_obs, max(CAST({_utc('time_start')} AS DATE)) AS last_obs
+  FROM spot_prices GROUP BY zone),
+w AS (
+  SELECT min(first_obs) AS db_min, max(last_obs) AS db_max,
+         coalesce(min(last_obs) FILTER (WHERE zone IN ('NO1','NO2','NO3','NO4','NO5')), max(last_obs)) AS d_end
+  FROM s),
+c AS ({_CALENDAR})
+SELECT c.* FROM c, w
+WHERE c.zone IN ('NO1','NO2','NO3','NO4','NO5')
+  AND c.date BETWEEN greatest(w.db_min, CAST(w.d_end - INTERVAL 90 DAY AS DATE)) AND w.d_end
+"""
+
+EXPORT_CSV_SQL = SCAN_PRICES_SQL
+EXPORT_PARQUET_SQL = SCAN_PRICES_SQL
+
+ZONE_SUMMARY_SQL = f"""
+SELECT zone, count(*) AS rows,
+       min(CAST({_utc('time_start')} AS DATE)) AS first_obs, max(CAST({_utc('time_start')} AS DATE)) AS last_obs,
+       round(avg(nok_per_kwh), 4) AS avg_nok_per_kwh, round(avg(eur_per_kwh), 4) AS avg_eur_per_kwh
+FROM spot_prices GROUP BY zone ORDER BY zone
+"""
+
+COVERAGE_WINDOW_SQL = f"""
+WITH s AS (
+  SELECT zone, min(CAST({_utc('time_start')} AS DATE)) AS first_obs, max(CAST({_utc('time_start')} AS DATE)) AS last_obs
+  FROM spot_prices GROUP BY zone)
+SELECT min(first_obs) AS db_min, max(last_obs) AS db_max,
+       greatest(min(first_obs), CAST(min(last_obs) - INTERVAL 90 DAY AS DATE)) AS default_start,
+       min(last_obs) AS default_end
+FROM s
+"""
+
+LATEST_AND_AVERAGE_SQL = """
+SELECT zone, max(time_start) AS latest_time, arg_max_null(nok_per_kwh, time_start) AS latest_nok_per_kwh,
+       avg(nok_per_kwh) AS avg_nok_per_kwh, count(*) AS n_rows
+FROM spot_prices GROUP BY zone
+"""
+
+DAILY_AVERAGE_SQL = f"""
+SELECT d.date, d.zone, z.label AS zone_label, d.avg_nok_per_kwh
+FROM (SELECT CAST({_utc('time_start')} AS DATE) AS date, zone, avg(nok_per_kwh) AS avg_nok_per_kwh
+      FROM spot_prices GROUP BY ALL) d
+LEFT JOIN zones z ON z.zone = d.zone
+"""
+
+DAILY_ZONE_MATRIX_SQL = f"""
+SELECT CAST({_utc('time_start')} AS DATE) AS date,
+       avg(nok_per_kwh) FILTER (WHERE zone = 'NO1') AS NO1,
+       avg(nok_per_kwh) FILTER (WHERE zone = 'NO2') AS NO2,
+       avg(nok_per_kwh) FILTER (WHERE zone = 'NO3') AS NO3,
+       avg(nok_per_kwh) FILTER (WHERE zone = 'NO4') AS NO4,
+       avg(nok_per_kwh) FILTER (WHERE zone = 'NO5') AS NO5
+FROM spot_prices WHERE zone IN ('NO1','NO2','NO3','NO4','NO5') GROUP BY 1
+"""
+
+ZONE_SPREAD_SQL = f"""
+WITH d AS (
+  SELECT CAST({_utc('time_start')} AS DATE) AS date, zone, avg(nok_per_kwh) AS m
+  FROM spot_prices GROUP BY ALL HAVING avg(nok_per_kwh) IS NOT NULL)
+SELECT date, max(m) - min(m) AS spread, count(*) AS n_zones FROM d
+WHERE (SELECT count(DISTINCT zone) FROM spot_prices) >= 2
+GROUP BY date
+"""
+
+HOURLY_PROFILE_SQL = f"""
+SELECT h.zone, z.label AS zone_label, h.hour, h.avg_nok_per_kwh
+FROM (SELECT zone, CAST(hour({_utc('time_start')}) AS INTEGER) AS hour, avg(nok_per_kwh) AS avg_nok_per_kwh
+      FROM spot_prices GROUP BY ALL) h
+LEFT JOIN zones z ON z.zone = h.zone
+"""
+
+WEEKLY_HEATMAP_SQL = (
+    f"SELECT zone, dayname({_utc('time_start')}) AS day_of_week, "
+    + ", ".join(
+        f"avg(nok_per_kwh) FILTER (WHERE hour({_utc('time_start')}) = {h}) AS \"{h}\"" for h in range(24)
+    )
+    + " FROM spot_prices GROUP BY ALL"
+)
+
+DESCRIBE_PRICES_SQL = """
+SELECT zone, count(nok_per_kwh) AS "Count",
+       round_even((avg(nok_per_kwh)) * 10000, 0) / 10000 AS "Mean", round_even((stddev_samp(nok_per_kwh)) * 10000, 0) / 10000 AS "Std",
+       round_even((min(nok_per_kwh)) * 10000, 0) / 10000 AS "Min",
+       round_even((quantile_cont(nok_per_kwh, 0.25)) * 10000, 0) / 10000 AS "P25",
+       round_even((quantile_cont(nok_per_kwh, 0.5)) * 10000, 0) / 10000 AS "Median",
+       round_even((quantile_cont(nok_per_kwh, 0.75)) * 10000, 0) / 10000 AS "P75",
+       round_even((max(nok_per_kwh)) * 10000, 0) / 10000 AS "Max"
+FROM spot_prices GROUP BY zone
+"""
+
+PRICE_BOX_STATS_SQL = """
+WITH p AS (SELECT zone, nok_per_kwh AS v FROM spot_prices WHERE nok_per_kwh IS NOT NULL),
+q AS (SELECT zone, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM p GROUP BY zone),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.zone, f.q1, f.median, f.q3,
+       min(p.v) FILTER (WHERE p.v >= f.lo) AS lower_whisker,
+       max(p.v) FILTER (WHERE p.v <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE p.v < f.lo OR p.v > f.hi) AS n_outliers
+FROM f JOIN p USING (zone) GROUP BY f.zone, f.q1, f.median, f.q3, f.lo, f.hi
+"""
+
+_ROLLING = """
+SELECT zone, time_start, nok_per_kwh,
+       count(nok_per_kwh) OVER w AS n_valid, avg(nok_per_kwh) OVER w AS m, stddev_samp(nok_per_kwh) OVER w AS s
+FROM spot_prices
+WINDOW w AS (PARTITION BY zone ORDER BY time_start ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_STATS_SQL = f"""
+SELECT zone, time_start, nok_per_kwh, CAST(n_valid AS INTEGER) AS n_valid,
+       CASE WHEN n_valid >= 24 THEN m END AS rolling_mean, CASE WHEN n_valid >= 24 THEN s END AS rolling_std
+FROM ({_ROLLING})
+"""
+
+FLAG_ANOMALIES_SQL = f"""
+WITH r AS ({_ROLLING}),
+z AS (SELECT *, CASE WHEN nok_per_kwh IS NOT NULL AND n_valid >= 24 AND s <> 0 THEN abs(nok_per_kwh - m) / s END AS z
+      FROM r)
+SELECT zone, time_start, nok_per_kwh, z, coalesce(z > 3, false) AS is_anomaly FROM z
+"""
+
+# Per zone: first time t0 and the number of grid hours up to the last time.
+_BOUNDS = f"""
+b AS (SELECT zone, min(time_start) AS t0,
+             (epoch_us(max(time_start)) - epoch_us(min(time_start))) // {_HOUR_US} + 1 AS n_hours
+      FROM spot_prices GROUP BY zone),
+pk AS (SELECT p.zone, (epoch_us(p.time_start) - epoch_us(b.t0)) // {_HOUR_US} AS k, p.nok_per_kwh AS v
+       FROM spot_prices p JOIN b USING (zone)
+       WHERE (epoch_us(p.time_start) - epoch_us(b.t0)) % {_HOUR_US} = 0)
+"""
+
+HOURLY_GRID_SQL = f"""
+WITH {_BOUNDS},
+g AS (SELECT zone, t0, unnest(range(n_hours)) AS k FROM b)
+SELECT g.zone, g.k, g.t0 + to_hours(g.k) AS time_start, pk.v AS nok_per_kwh
+FROM g LEFT JOIN pk ON pk.zone = g.zone AND pk.k = g.k
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH {_BOUNDS},
+g AS (SELECT zone, t0, unnest(range(n_hours)) AS k FROM b),
+m AS (SELECT g.zone, g.t0, g.k FROM g LEFT JOIN pk ON pk.zone = g.zone AND pk.k = g.k WHERE pk.k IS NULL),
+r AS (SELECT *, k - row_number() OVER (PARTITION BY zone ORDER BY k) AS grp FROM m)
+SELECT zone, min(t0 + to_hours(k)) AS gap_start, max(t0 + to_hours(k)) AS gap_end, count(*) AS n_hours
+FROM r GROUP BY zone, grp
+"""
+
+
+def _backtest(lags: str) -> str:
+    """Backtest rows for the lags in a VALUES list, with plain self-joins."""
+    return f"""
+{_BOUNDS},
+l AS (SELECT * FROM (VALUES {lags}) t(lag)),
+f AS (SELECT b.zone, b.t0, l.lag,
+             CASE WHEN b.n_hours >= l.lag + 24 THEN (b.n_hours - l.lag) // 24 ELSE 0 END AS n_folds
+      FROM b CROSS JOIN l),
+g AS (SELECT zone, t0, lag, n_folds, unnest(range(lag, lag + 24 * n_folds)) AS k FROM f),
+bt AS (SELECT g.zone, g.lag, g.k, g.n_folds, CAST((g.k - g.lag) // 24 AS INTEGER) AS fold,
+              g.t0 + to_hours(g.k) AS time_start, y.v AS y, yh.v AS yhat
+       FROM g LEFT JOIN pk y ON y.zone = g.zone AND y.k = g.k
+              LEFT JOIN pk yh ON yh.zone = g.zone AND yh.k = g.k - g.lag)
+"""
+
+
+_BT = _backtest("(168)")
+
+WALK_FORWARD_SQL = f"WITH {_BT} SELECT zone, time_start, fold, y, yhat FROM bt"
+
+BACKTEST_REPORT_SQL = f"""
+WITH {_BT}
+SELECT zone, count(*) // 24 AS n_days, count(*) AS n_hours, count(y - yhat) AS n_scored,
+       avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) * (y - yhat))) AS rmse,
+       min(CAST({_utc('time_start')} AS DATE)) AS first_date, max(CAST({_utc('time_start')} AS DATE)) AS last_date
+FROM bt GROUP BY zone
+"""
+
+FORECAST_RESIDUALS_SQL = f"WITH {_BT} SELECT zone, time_start, y, yhat, y - yhat AS residual FROM bt"
+
+RESIDUAL_HISTOGRAM_SQL = f"""
+WITH {_BT},
+e AS (SELECT zone, y - yhat AS r FROM bt WHERE y - yhat IS NOT NULL),
+rg AS (SELECT zone, min(r) AS lo0, max(r) AS hi0, count(*) AS n FROM e GROUP BY zone),
+bins AS (SELECT zone, lo0, hi0, (hi0 - lo0) / 60 AS w,
+                unnest(CASE WHEN hi0 = lo0 THEN [0] ELSE range(60) END) AS bin FROM rg),
+c AS (SELECT e.zone, CASE WHEN rg.hi0 = rg.lo0 THEN 0
+                          ELSE least(floor((e.r - rg.lo0) / ((rg.hi0 - rg.lo0) / 60)), 59) END AS bin, count(*) AS n
+      FROM e JOIN rg USING (zone) GROUP BY ALL)
+SELECT bins.zone, CAST(bins.bin AS INTEGER) AS bin, bins.lo0 + bins.bin * bins.w AS lo,
+       CASE WHEN bins.hi0 = bins.lo0 THEN bins.hi0 ELSE bins.lo0 + (bins.bin + 1) * bins.w END AS hi,
+       coalesce(c.n, 0) AS n
+FROM bins LEFT JOIN c ON c.zone = bins.zone AND c.bin = bins.bin
+"""
+
+RECENT_FORECASTS_SQL = f"""
+WITH {_BT},
+r AS (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY time_start DESC) AS rn FROM bt)
+SELECT zone, time_start AS "Time", y AS "Actual", yhat AS "Forecast" FROM r WHERE rn <= 336
+"""
+
+BACKTEST_FOLD_ERRORS_SQL = f"""
+WITH {_BT}
+SELECT zone, fold, min(time_start) AS fold_start, count(y - yhat) AS n_scored,
+       avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) * (y - yhat))) AS rmse
+FROM bt GROUP BY zone, fold
+"""
+
+BACKTEST_HOURLY_ERRORS_SQL = f"""
+WITH {_BT}
+SELECT zone, CAST(hour({_utc('time_start')}) AS INTEGER) AS hour, count(*) AS n_hours,
+       count(y - yhat) AS n_scored, avg(abs(y - yhat)) AS mae
+FROM bt GROUP BY ALL
+"""
+
+BACKTEST_LAG_GRID_SQL = f"""
+WITH {_backtest("(24), (48), (72), (96), (120), (144), (168)")},
+e AS (SELECT zone, lag, count(*) AS n_hours, count(y - yhat) AS n_scored,
+             avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) * (y - yhat))) AS rmse
+      FROM bt GROUP BY zone, lag)
+SELECT zone, CAST(lag AS INTEGER) AS lag, n_hours, n_scored, mae, rmse,
+       (row_number() OVER (PARTITION BY zone ORDER BY mae ASC NULLS LAST, lag) = 1 AND mae IS NOT NULL) AS is_best
+FROM e
+"""
+
+_CLEAN_CHECKS = f"""
+r AS (SELECT *,
+        CASE WHEN regexp_full_match(time_start, '{_ISO}') THEN TRY_CAST(time_start AS TIMESTAMPTZ) END AS ts,
+        CASE WHEN regexp_full_match(time_end, '{_ISO}') THEN TRY_CAST(time_end AS TIMESTAMPTZ) END AS te
+      FROM raw_prices),
+c AS (SELECT *,
+        CASE WHEN NOK_per_kWh IS NULL OR isnan(NOK_per_kWh) OR EUR_per_kWh IS NULL OR isnan(EUR_per_kWh)
+               THEN 'missing_price'
+             WHEN ts IS NULL OR te IS NULL THEN 'bad_time'
+             WHEN ts >= te THEN 'bad_interval' END AS reason
+      FROM r)
+"""
+
+CLEAN_PRICES_SQL = f"""
+WITH {_CLEAN_CHECKS},
+w AS (SELECT *, row_number() OVER (PARTITION BY zone, ts ORDER BY received_at DESC, batch_id DESC, seq ASC) AS rn
+      FROM c WHERE reason IS NULL)
+SELECT zone, ts AS time_start, te AS time_end, NOK_per_kWh, EUR_per_kWh,
+       CASE WHEN isnan(EXR) THEN NULL ELSE EXR END AS EXR, batch_id, CAST(seq AS INTEGER) AS seq
+FROM w WHERE rn = 1
+"""
+
+CLEANING_REJECTS_SQL = f"""
+WITH {_CLEAN_CHECKS}
+SELECT DISTINCT batch_id, CAST(seq AS INTEGER) AS seq, zone, day, time_start AS time_start_text, reason
+FROM c WHERE reason IS NOT NULL
+"""
+
+UPSERT_CHANGES_SQL = f"""
+WITH {_CLEAN_CHECKS},
+w AS (SELECT *, row_number() OVER (PARTITION BY zone, ts ORDER BY received_at DESC, batch_id DESC, seq ASC) AS rn
+      FROM c WHERE reason IS NULL),
+bt AS (SELECT zone, ts AS time_start, te AS time_end, NOK_per_kWh AS nok, EUR_per_kWh AS eur,
+              CASE WHEN isnan(EXR) THEN NULL ELSE EXR END AS exr FROM w WHERE rn = 1),
+j AS (SELECT coalesce(s.zone, bt.zone) AS zone, s.zone IS NOT NULL AS in_s, bt.zone IS NOT NULL AS in_b,
+             (s.time_end IS NOT DISTINCT FROM bt.time_end AND s.nok_per_kwh IS NOT DISTINCT FROM bt.nok
+              AND s.eur_per_kwh IS NOT DISTINCT FROM bt.eur AND s.exr IS NOT DISTINCT FROM bt.exr) AS same
+      FROM spot_prices s FULL OUTER JOIN bt ON s.zone = bt.zone AND s.time_start = bt.time_start)
+SELECT zone, count(*) FILTER (WHERE in_b AND NOT in_s) AS n_inserted,
+       count(*) FILTER (WHERE in_b AND in_s) AS n_replaced,
+       count(*) FILTER (WHERE in_b AND in_s AND NOT same) AS n_changed,
+       count(*) FILTER (WHERE in_s AND NOT in_b) AS n_kept
+FROM j GROUP BY zone
+"""
+
+_FIELDS = "['NOK_per_kWh', 'EUR_per_kWh', 'EXR', 'time_start', 'time_end']"
+
+# Elements of every status-200 JSON-array body, and the requests whose bodies are usable.
+_ELEMENTS = f"""
+l AS (SELECT DISTINCT ON (request_id) * FROM fetch_log),
+a AS (SELECT * FROM l WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
+        AND json_type(body) = 'ARRAY'),
+e AS (SELECT request_id, zone, day, fetched_at, i AS seq, json_extract(body, '$[' || i || ']') AS el
+      FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM a)),
+bad AS (SELECT DISTINCT request_id FROM e
+        WHERE el IS NULL OR json_type(el) <> 'OBJECT' OR NOT list_has_all(json_keys(el), {_FIELDS}))
+"""
+
+PARSE_PAYLOADS_SQL = f"""
+WITH {_ELEMENTS}
+SELECT request_id, CAST(seq AS INTEGER) AS seq, zone, day, fetched_at,
+       TRY_CAST(json_extract_string(el, '$.NOK_per_kWh') AS DOUBLE) AS NOK_per_kWh,
+       TRY_CAST(json_extract_string(el, '$.EUR_per_kWh') AS DOUBLE) AS EUR_per_kWh,
+       TRY_CAST(json_extract_string(el, '$.EXR') AS DOUBLE) AS EXR,
+       json_extract_string(el, '$.time_start') AS time_start,
+       json_extract_string(el, '$.time_end') AS time_end
+FROM e WHERE request_id NOT IN (SELECT request_id FROM bad)
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH {_ELEMENTS}
+SELECT request_id, zone, day,
+       CASE WHEN error IS NOT NULL OR http_status IS DISTINCT FROM 200 THEN 'request' ELSE 'payload' END AS kind
+FROM l
+WHERE error IS NOT NULL OR http_status IS DISTINCT FROM 200 OR body IS NULL
+   OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' OR request_id IN (SELECT request_id FROM bad)
+"""
+
+INGEST_TOTALS_SQL = f"""
+WITH {_ELEMENTS},
+fails AS ({INGEST_REPORT_SQL.replace('WITH ' + _ELEMENTS, '')}),
+rec AS (
+  SELECT zone, CASE WHEN regexp_full_match(json_extract_string(el, '$.time_start'), '{_ISO}')
+                    THEN TRY_CAST(json_extract_string(el, '$.time_start') AS TIMESTAMPTZ) END AS ts,
+         CASE WHEN regexp_full_match(json_extract_string(el, '$.time_end'), '{_ISO}')
+              THEN TRY_CAST(json_extract_string(el, '$.time_end') AS TIMESTAMPTZ) END AS te,
+         TRY_CAST(json_extract_string(el, '$.NOK_per_kWh') AS DOUBLE) AS nok,
+         TRY_CAST(json_extract_string(el, '$.EUR_per_kWh') AS DOUBLE) AS eur
+  FROM e WHERE request_id NOT IN (SELECT request_id FROM bad))
+SELECT (SELECT count(*) FROM l) AS n_requests,
+       (SELECT count(*) FROM fails) AS n_failed,
+       (SELECT count(*) FROM a WHERE json_array_length(body) = 0) AS n_empty,
+       (SELECT count(*) FROM (SELECT DISTINCT zone, ts FROM rec
+                              WHERE nok IS NOT NULL AND eur IS NOT NULL AND ts < te)) AS rows_written
+"""
+
+WRITE_BRONZE_SQL = """
+SELECT zone, day, arg_max(request_id, (fetched_at, request_id)) AS request_id,
+       max(fetched_at) AS fetched_at, arg_max(body, (fetched_at, request_id)) AS payload
+FROM fetch_log WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+GROUP BY zone, day
+"""
+
+_BASE = "https://prices.example.net/api/v1/prices"
+
+REQUEST_MANIFEST_SQL = f"""
+WITH d AS (SELECT unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day FROM fetch_log)
+SELECT d.day, z.zone, '{_BASE}/' || strftime(d.day, '%Y') || '/' || strftime(d.day, '%m-%d') || '_' || z.zone || '.json' AS url
+FROM d CROSS JOIN (SELECT DISTINCT zone FROM zones) z
+"""
+
+PENDING_REQUESTS_SQL = f"""
+WITH m AS ({REQUEST_MANIFEST_SQL}),
+done AS (SELECT DISTINCT zone, day FROM fetch_log
+         WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'),
+tries AS (SELECT zone, day,
+                 arg_max(coalesce(error, CASE WHEN http_status IS NULL THEN 'no response'
+                                             WHEN http_status <> 200 THEN 'HTTP ' || http_status
+                                             ELSE 'unusable response body' END),
+                         (fetched_at, request_id)) AS last_error
+          FROM fetch_log GROUP BY zone, day)
+SELECT m.zone, m.day, m.url, t.last_error
+FROM m LEFT JOIN tries t USING (zone, day)
+WHERE NOT EXISTS (SELECT 1 FROM done WHERE done.zone = m.zone AND done.day = m.day)
+"""
+
+# Query name -> statement.
+STATEMENTS = {
+    "scan_prices": SCAN_PRICES_SQL,
+    "query_prices": QUERY_PRICES_SQL,
+    "preview_prices": PREVIEW_PRICES_SQL,
+    "dashboard_prices": DASHBOARD_PRICES_SQL,
+    "default_window_prices": DEFAULT_WINDOW_PRICES_SQL,
+    "export_csv": EXPORT_CSV_SQL,
+    "export_parquet": EXPORT_PARQUET_SQL,
+    "zone_summary": ZONE_SUMMARY_SQL,
+    "coverage_window": COVERAGE_WINDOW_SQL,
+    "latest_and_average": LATEST_AND_AVERAGE_SQL,
+    "daily_average": DAILY_AVERAGE_SQL,
+    "daily_zone_matrix": DAILY_ZONE_MATRIX_SQL,
+    "zone_spread": ZONE_SPREAD_SQL,
+    "hourly_profile": HOURLY_PROFILE_SQL,
+    "weekly_heatmap": WEEKLY_HEATMAP_SQL,
+    "describe_prices": DESCRIBE_PRICES_SQL,
+    "price_box_stats": PRICE_BOX_STATS_SQL,
+    "rolling_stats": ROLLING_STATS_SQL,
+    "flag_anomalies": FLAG_ANOMALIES_SQL,
+    "hourly_grid": HOURLY_GRID_SQL,
+    "coverage_gaps": COVERAGE_GAPS_SQL,
+    "walk_forward": WALK_FORWARD_SQL,
+    "backtest_report": BACKTEST_REPORT_SQL,
+    "forecast_residuals": FORECAST_RESIDUALS_SQL,
+    "residual_histogram": RESIDUAL_HISTOGRAM_SQL,
+    "recent_forecasts": RECENT_FORECASTS_SQL,
+    "backtest_fold_errors": BACKTEST_FOLD_ERRORS_SQL,
+    "backtest_hourly_errors": BACKTEST_HOURLY_ERRORS_SQL,
+    "backtest_lag_grid": BACKTEST_LAG_GRID_SQL,
+    "clean_prices": CLEAN_PRICES_SQL,
+    "cleaning_rejects": CLEANING_REJECTS_SQL,
+    "upsert_changes": UPSERT_CHANGES_SQL,
+    "parse_payloads": PARSE_PAYLOADS_SQL,
+    "ingest_report": INGEST_REPORT_SQL,
+    "ingest_totals": INGEST_TOTALS_SQL,
+    "write_bronze": WRITE_BRONZE_SQL,
+    "request_manifest": REQUEST_MANIFEST_SQL,
+    "pending_requests": PENDING_REQUESTS_SQL,
+}
