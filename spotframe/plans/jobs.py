@@ -17,7 +17,7 @@ from spotframe.operators import analytics, backtest, clean, grid, merge, payload
 from spotframe.plans import ingest
 from spotframe.session import scratch_dir, use_utc
 from spotframe.sources import bronze, export, store
-from spotframe.sources.tables import read_table, scan_prices, table_path
+from spotframe.sources.tables import read_table, scan_prices, spread_input, table_path
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +25,14 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_prices(spark, table_path(tables_dir, "spot_prices"))
 
 
+# Tables whose rows carry heavy per-row work (parsing text and JSON).
+_SPREAD = ("raw_prices", "fetch_log")
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread_input(df) if name in _SPREAD else df
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> str:
