@@ -10,6 +10,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from spotframe.plans import ingest
 from spotframe.session import scratch_dir, use_utc
 from spotframe.sources import bronze, export, store
 from spotframe.sources.tables import read_table, scan_prices, spread_input, table_path
+from spotframe.streaming import bronze as stream_bronze
+from spotframe.streaming import prices as stream_prices
+from spotframe.streaming.sources import table_stream
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,3 +288,44 @@ def pending_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return requests.pending_requests(zones, log, "2000-01-01", "2000-01-01").limit(0)
     return requests.pending_requests(zones, log, lo, hi)
 
+
+
+# Continuous jobs, run here until every present row has arrived.
+
+def _stream_dirs(spark: SparkSession, name: str) -> dict[str, str]:
+    root = scratch_dir(spark, name)
+    return {k: os.path.join(root, k) for k in ("table", "checkpoint", "side")}
+
+
+def stream_upsert_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw records into a copy of the stored table; return the table."""
+    d = _stream_dirs(spark, "stream-upsert")
+    store.seed_ranked_store(_table(spark, tables_dir, "spot_prices"), d["table"])
+    raw = table_stream(spark, tables_dir, "raw_prices")
+    stream_prices.start_upsert_stream(spark, raw, d["table"], d["checkpoint"], d["side"]).awaitTermination()
+    return store.read_store(spark, d["table"])
+
+
+def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw records and keep the latest price per zone; return it."""
+    d = _stream_dirs(spark, "stream-latest")
+    raw = table_stream(spark, tables_dir, "raw_prices")
+    stream_prices.start_latest_price_stream(raw, d["table"], d["checkpoint"]).awaitTermination()
+    return spark.read.parquet(d["table"])
+
+
+def stream_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw records and keep anomaly flags of the cleaned series; return the flags."""
+    d = _stream_dirs(spark, "stream-anomaly")
+    raw = table_stream(spark, tables_dir, "raw_prices")
+    stream_prices.start_anomaly_stream(spark, raw, d["table"], d["side"], d["checkpoint"]).awaitTermination()
+    return spark.read.parquet(d["side"]).select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
+
+
+def stream_ingest_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the fetch log into a copy of the stored table; return the table."""
+    d = _stream_dirs(spark, "stream-bronze")
+    store.seed_ranked_store(_table(spark, tables_dir, "spot_prices"), d["table"])
+    log = table_stream(spark, tables_dir, "fetch_log")
+    stream_bronze.start_bronze_ingest_stream(spark, log, d["table"], d["side"], d["checkpoint"]).awaitTermination()
+    return store.read_store(spark, d["table"])

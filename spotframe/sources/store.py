@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from spotframe.functions import month_of, nan_to_null
 from spotframe.schema import KEY, MONTH, STORE_COLUMNS, STORE_SCHEMA
@@ -36,11 +36,11 @@ def check_batch_columns(batch: DataFrame) -> DataFrame:
     return batch
 
 
-def conform_prices(batch: DataFrame, source: str = "spot_api") -> DataFrame:
+def conform_prices(batch: DataFrame, source: str = "spot_api", keep: tuple[str, ...] = ()) -> DataFrame:
     """Map cleaned records to the table schema.
 
     Lower-cases the three measures, sets ``source``, stamps ``ingested_at``
-    with the run time and drops every other column.
+    with the run time and drops every other column except those in ``keep``.
     """
     check_batch_columns(batch)
 
@@ -56,6 +56,7 @@ def conform_prices(batch: DataFrame, source: str = "spot_api") -> DataFrame:
         nan_to_null(pick("exr", "EXR")).cast("double").alias("exr"),
         F.lit(source).cast("string").alias("source"),
         F.current_timestamp().alias("ingested_at"),
+        *keep,
     )
 
 
@@ -149,3 +150,63 @@ def replace_store(spark: SparkSession, path: str, batch: DataFrame, source: str
         return n
     finally:
         batch.unpersist()
+
+
+# Rank of the record that last won a key, kept beside the table columns by the
+# continuous merges: (received or fetched time, batch or request id, -position).
+RANK = "_rank"
+RANK_TYPE = "struct<r1:timestamp,r2:bigint,r3:int>"
+RANK_STRUCT = StructType(
+    [StructField("r1", TimestampType()), StructField("r2", LongType()), StructField("r3", IntegerType())]
+)
+
+
+def ranked_schema() -> StructType:
+    fields = STORE_SCHEMA.fields + [StructField(RANK, RANK_STRUCT), StructField(MONTH, StringType())]
+    return StructType(fields)
+
+
+def seed_ranked_store(stored: DataFrame, path: str) -> None:
+    """Write a table for continuous merges; its existing rows lose to any new record."""
+    seeded = stored.select(*STORE_COLUMNS).withColumn(RANK, F.lit(None).cast(RANK_TYPE))
+    (
+        seeded.withColumn(MONTH, month_of("time_start"))
+        .repartition(MONTH, "zone")
+        .sortWithinPartitions(MONTH, *KEY)
+        .write.mode("overwrite")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
+def merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
+    """Merge records carrying ``_rank`` into a ranked table.
+
+    For each key the record with the largest rank wins, whichever arrives
+    first; rows without a rank (the table as it was seeded) lose to any
+    ranked record.  Only the months the records touch are read and
+    rewritten.  Merging the same records again changes no values.
+    """
+    months = [r[0] for r in winners.select(month_of("time_start")).distinct().collect()]
+    if not months:
+        return
+    schema = ranked_schema()
+    if path_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path).where(F.col(MONTH).isin(months)).drop(MONTH)
+    else:
+        stored = spark.createDataFrame([], schema).drop(MONTH)
+    incoming = winners.select(*STORE_COLUMNS, RANK)
+    both = stored.unionByName(incoming)
+    order = F.struct(F.col(RANK).isNotNull(), F.col(RANK))
+    values = [c for c in both.columns if c not in KEY]
+    best = both.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("_w"))
+    merged = best.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in values])
+    (
+        merged.withColumn(MONTH, month_of("time_start"))
+        .repartition(MONTH, "zone")
+        .sortWithinPartitions(MONTH, *KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
