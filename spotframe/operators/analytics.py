@@ -240,3 +240,21 @@ def price_box_stats(prices: DataFrame, zones=None, start=None, end=None, approx:
         F.count_if((p < F.col("_lo")) | (p > F.col("_hi"))).alias("n_outliers"),
     )
     return whiskers.select("zone", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+
+
+def local_day_average(prices: DataFrame, zones_dim: DataFrame, zones=None, start=None, end=None) -> DataFrame:
+    """Mean price per zone and local calendar day, in the zone's own time zone.
+
+    Payloads are requested per local day of a zone, so this is the daily mean
+    a reader of one payload sees.  The zone's IANA time zone comes from the
+    zones dimension; a zone absent there is read in UTC.  The date filter
+    selects UTC days of time_start, as everywhere else.
+    """
+    sel = select_prices(prices, zones, start, end)
+    tz = zones_dim.select(F.col("zone").alias("_tz_zone"), F.col("tz"))
+    local = sel.join(tz, sel["zone"] == tz["_tz_zone"], "left").withColumn(
+        "tz", F.coalesce(F.col("tz"), F.lit("UTC"))
+    )
+    return local.groupBy(
+        "zone", F.to_date(F.from_utc_timestamp("time_start", F.col("tz"))).alias("local_date"), "tz"
+    ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(PRICE).alias("avg_nok_per_kwh"))

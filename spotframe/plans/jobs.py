@@ -123,6 +123,11 @@ def zone_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.zone_spread(_prices(spark, tables_dir))
 
 
+def local_day_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per zone and local day of the zone's time zone."""
+    return analytics.local_day_average(_prices(spark, tables_dir), _table(spark, tables_dir, "zones"))
+
+
 def hourly_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_profile(_prices(spark, tables_dir), _table(spark, tables_dir, "zones"))
 

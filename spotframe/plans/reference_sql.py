@@ -109,6 +109,13 @@ WHERE (SELECT count(DISTINCT zone) FROM spot_prices) >= 2
 GROUP BY date
 """
 
+LOCAL_DAY_AVERAGE_SQL = """
+SELECT p.zone, CAST(p.time_start AT TIME ZONE coalesce(z.tz, 'UTC') AS DATE) AS local_date,
+       coalesce(z.tz, 'UTC') AS tz, count(*) AS n_rows, avg(p.nok_per_kwh) AS avg_nok_per_kwh
+FROM spot_prices p LEFT JOIN zones z ON z.zone = p.zone
+GROUP BY ALL
+"""
+
 HOURLY_PROFILE_SQL = f"""
 SELECT h.zone, z.label AS zone_label, h.hour, h.avg_nok_per_kwh
 FROM (SELECT zone, CAST(hour({_utc('time_start')}) AS INTEGER) AS hour, avg(nok_per_kwh) AS avg_nok_per_kwh
@@ -411,6 +418,7 @@ STATEMENTS = {
     "daily_zone_matrix": DAILY_ZONE_MATRIX_SQL,
     "zone_spread": ZONE_SPREAD_SQL,
     "hourly_profile": HOURLY_PROFILE_SQL,
+    "local_day_average": LOCAL_DAY_AVERAGE_SQL,
     "weekly_heatmap": WEEKLY_HEATMAP_SQL,
     "describe_prices": DESCRIBE_PRICES_SQL,
     "price_box_stats": PRICE_BOX_STATS_SQL,

@@ -85,11 +85,12 @@ def write_store(df: DataFrame, path: str) -> None:
     (_partitioned(df).write.mode("overwrite").partitionBy(MONTH).parquet(path))
 
 
-def validate_batch(batch: DataFrame) -> int:
-    """Check a batch before it is written; return its row count.
+def check_batch(batch: DataFrame) -> tuple[int, list[str]]:
+    """Check a batch before it is written; return its row count and months.
 
     Rejects NULL zone, time_start or time_end and repeated keys.  One job
-    computes every check and the count together.
+    computes every check, the count and the touched months together; the
+    month list is bounded by the batch's time span, not its size.
     """
     per_key = batch.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"),
@@ -100,12 +101,18 @@ def validate_batch(batch: DataFrame) -> int:
         F.coalesce(F.max("n"), F.lit(0)).alias("max_per_key"),
         F.count_if(F.col("zone").isNull() | F.col("time_start").isNull()).alias("null_keys"),
         F.coalesce(F.sum("null_end"), F.lit(0)).alias("null_end"),
+        F.collect_set(month_of("time_start")).alias("months"),
     ).first()
     if stats["null_keys"] or stats["null_end"]:
         raise ValueError("Batch has NULL zone, time_start or time_end; the table is unchanged")
     if stats["max_per_key"] > 1:
         raise ValueError("Batch repeats a (zone, time_start) key; the table is unchanged")
-    return int(stats["rows"])
+    return int(stats["rows"]), sorted(m for m in stats["months"] if m is not None)
+
+
+def validate_batch(batch: DataFrame) -> int:
+    """Check a batch before it is written; return its row count."""
+    return check_batch(batch)[0]
 
 
 def upsert_prices(spark: SparkSession, path: str, batch: DataFrame, source: str = "spot_api") -> int:
@@ -119,13 +126,11 @@ def upsert_prices(spark: SparkSession, path: str, batch: DataFrame, source: str
     """
     batch = conform_prices(batch, source).persist()
     try:
-        n = validate_batch(batch)
+        n, months = check_batch(batch)
         if n == 0:
             if not path_exists(spark, path):
                 write_store(batch, path)
             return 0
-        # The month list is bounded by the batch's time span, not by its rows.
-        months = [r[0] for r in batch.select(month_of("time_start")).distinct().collect()]
         stored = read_store(spark, path, with_month=True).where(F.col(MONTH).isin(months))
         survivors = stored.drop(MONTH).join(batch.select(*KEY), list(KEY), "left_anti")
         merged = survivors.unionByName(batch)

@@ -1,6 +1,7 @@
 """Selections, exports, requests and per-zone analytics."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,17 @@ def test_export_round_trip(spark, tmp_path, two_zones):
         export.export_prices(odd, "json", base_dir=str(tmp_path))
     empty = export.export_prices(select.query_prices(odd, ["NO7"]), "csv", out=str(tmp_path / "empty"))
     assert export.read_export(spark, empty, "csv").count() == 0
+    texts = [open(os.path.join(empty, f)).read() for f in os.listdir(empty) if f.endswith(".csv")]
+    assert texts == ["zone,time_start,time_end,nok_per_kwh,eur_per_kwh,exr,source\n"]
+
+
+def test_local_day_follows_the_zone_time_zone(spark):
+    df = stored(spark, {"NO1": [(22, 1.0), (23, 3.0)], "XX": [(23, 5.0)]})
+    dim = spark.createDataFrame([("NO1", "Europe/Oslo")], "zone string, tz string").withColumn("label", F.lit(None))
+    got = {(r["zone"], str(r["local_date"])): r for r in analytics.local_day_average(df, dim).collect()}
+    assert got[("NO1", "2025-01-01")]["avg_nok_per_kwh"] == 1.0
+    assert got[("NO1", "2025-01-02")]["avg_nok_per_kwh"] == 3.0
+    assert got[("XX", "2025-01-01")]["tz"] == "UTC"
 
 
 def test_request_manifest(spark):
