@@ -16,6 +16,9 @@ from spotframe.schema import RAW_FIELDS, require_columns
 RAW_ORDER = (("received_at", "desc"), ("batch_id", "desc"), ("seq", "asc"))
 # The same order for responses replayed from the fetch log.
 FETCH_ORDER = (("fetched_at", "desc"), ("request_id", "desc"), ("seq", "asc"))
+# Within one load run every day is fetched once and in parallel, so the later
+# requested day wins, as when days are loaded one after another.
+RUN_ORDER = (("day", "desc"), ("fetched_at", "desc"), ("request_id", "desc"), ("seq", "asc"))
 
 
 def _instant(df: DataFrame, name: str) -> Column:

@@ -10,6 +10,16 @@ from spotframe.schema import KEY
 _VALUES = ("time_end", "nok_per_kwh", "eur_per_kwh", "exr")
 
 
+def unmatched_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows whose ``(zone, time_start)`` key is not in the batch (an anti-join)."""
+    return stored.join(batch.select(*KEY), list(KEY), "left_anti")
+
+
+def append_rows(survivors: DataFrame, batch: DataFrame) -> DataFrame:
+    """Union of surviving stored rows and batch rows, matched by column name."""
+    return survivors.unionByName(batch)
+
+
 def merge_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Per zone: batch keys inserted, keys replaced, replaced keys whose values change, rows kept.
 

@@ -100,3 +100,20 @@ def dashboard_prices(df: DataFrame, zones_dim: DataFrame, zones=None, start=None
     sel = select_prices(df, zones, start, end).select(*PUBLIC_COLUMNS)
     out = add_zone_label(add_calendar(sel), zones_dim)
     return out.select(*PUBLIC_COLUMNS, "hour", "day_of_week", "date", "zone_label")
+
+
+# Display names of the raw price view, in column order.
+RAW_VIEW_NAMES = {
+    "zone": "Zone",
+    "time_start": "Time (UTC)",
+    "nok_per_kwh": "NOK/kWh",
+    "eur_per_kwh": "EUR/kWh",
+    "exr": "EXR",
+    "source": "Source",
+}
+
+
+def raw_price_view(df: DataFrame) -> DataFrame:
+    """Six columns under display names, newest first, then by zone."""
+    view = df.select(*[F.col(c).alias(n) for c, n in RAW_VIEW_NAMES.items()])
+    return view.orderBy(F.col("Time (UTC)").desc(), F.col("Zone"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from spotframe.functions import month_of, nan_to_null
+from spotframe.operators.merge import append_rows, unmatched_rows
 from spotframe.schema import KEY, MONTH, STORE_COLUMNS, STORE_SCHEMA
 from spotframe.sources.tables import path_exists
 
@@ -132,8 +133,7 @@ def upsert_prices(spark: SparkSession, path: str, batch: DataFrame, source: str
                 write_store(batch, path)
             return 0
         stored = read_store(spark, path, with_month=True).where(F.col(MONTH).isin(months))
-        survivors = stored.drop(MONTH).join(batch.select(*KEY), list(KEY), "left_anti")
-        merged = survivors.unionByName(batch)
+        merged = append_rows(unmatched_rows(stored.drop(MONTH), batch), batch)
         (
             _partitioned(merged)
             .write.mode("overwrite")
