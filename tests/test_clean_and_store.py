@@ -138,7 +138,10 @@ def test_bad_batch_leaves_the_table_unchanged(spark, tmp_path):
 def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     path = str(tmp_path / "store")
     store.upsert_prices(spark, path, series(spark, [1.0] * (24 * 40)))
-    files = lambda m: sorted(os.listdir(os.path.join(path, f"month={m}")))
+
+    def files(month):
+        return sorted(os.listdir(os.path.join(path, f"month={month}")))
+
     feb_before = files("2025-02")
     change = series(spark, [7.0, 8.0], start=24)
     assert store.upsert_prices(spark, path, change) == 2

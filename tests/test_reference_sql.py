@@ -3,7 +3,7 @@
 import pytest
 
 from spotframe.plans import jobs
-from spotframe.plans.reference_sql import STATEMENTS
+from spotframe.plans.expected_sql import STATEMENTS
 from tests.compare import assert_same_rows, duckdb_result
 
 # Columns compared where part of a job's output is free text.
