@@ -154,3 +154,22 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
 def test_fresh_store_reads_empty(spark, tmp_path):
     df = scan_prices(spark, str(tmp_path / "never"))
     assert df.count() == 0 and df.columns == list(select.PUBLIC_COLUMNS)
+
+
+def test_archive_keeps_good_payloads_and_rewrites_only_written_folders(spark, tmp_path):
+    from spotframe.sources import bronze
+
+    path = str(tmp_path / "bronze")
+    first = _log(spark, ["[1]", "[2]"]).withColumn("day", F.date_add(F.col("day"), F.col("request_id").cast("int")))
+    bronze.write_bronze(first, path)
+    # A later malformed refetch of the first day, and a good refetch of the second day (made up).
+    later = _log(spark, ["<html>", "[3]"]).withColumns(
+        {
+            "day": F.date_add(F.col("day"), F.col("request_id").cast("int")),
+            "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 1 DAY"),
+            "request_id": F.col("request_id") + 10,
+        }
+    )
+    bronze.write_bronze(later, path)
+    got = {str(r["day"]): r["payload"] for r in bronze.read_bronze(spark, path).collect()}
+    assert got == {"2025-01-01": "[1]", "2025-01-02": "[3]"}
