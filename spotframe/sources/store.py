@@ -192,6 +192,17 @@ def merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
     ranked record.  Only the months the records touch are read and
     rewritten.  Merging the same records again changes no values.
     """
+    if winners.is_cached:
+        _merge_ranked(spark, path, winners)
+        return
+    winners = winners.persist()
+    try:
+        _merge_ranked(spark, path, winners)
+    finally:
+        winners.unpersist()
+
+
+def _merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
     months = [r[0] for r in winners.select(month_of("time_start")).distinct().collect()]
     if not months:
         return

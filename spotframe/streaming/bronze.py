@@ -38,8 +38,12 @@ def start_bronze_ingest_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(ingest_report(batch), errors_path, epoch_id)
-        winners = clean_prices(parse_payloads(batch, dedupe=False), order=FETCH_ORDER)
-        merge_ranked(spark, store_path, conform_prices(winners.withColumn(RANK, fetch_rank()), keep=(RANK,)))
+        batch = batch.persist()
+        try:
+            write_epoch(ingest_report(batch), errors_path, epoch_id)
+            winners = clean_prices(parse_payloads(batch, dedupe=False), order=FETCH_ORDER)
+            merge_ranked(spark, store_path, conform_prices(winners.withColumn(RANK, fetch_rank()), keep=(RANK,)))
+        finally:
+            batch.unpersist()
 
     return start(log, merge, checkpoint, available_now, "ingest_bronze")

@@ -59,8 +59,12 @@ def start_upsert_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(cleaning_rejects(batch), quarantine_path, epoch_id)
-        merge_ranked(spark, store_path, ranked_winners(batch))
+        batch = batch.persist()
+        try:
+            write_epoch(cleaning_rejects(batch), quarantine_path, epoch_id)
+            merge_ranked(spark, store_path, ranked_winners(batch))
+        finally:
+            batch.unpersist()
 
     return start(raw, merge, checkpoint, available_now, "upsert_raw")
 
@@ -178,11 +182,8 @@ def start_anomaly_stream(
     """
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        winners = ranked_winners(batch).persist()
-        try:
-            merge_ranked(spark, series_path, winners)
-            refresh_flags(spark, series_path, flags_path, winners.select("zone", "time_start"))
-        finally:
-            winners.unpersist()
+        winners = ranked_winners(batch)
+        merge_ranked(spark, series_path, winners)
+        refresh_flags(spark, series_path, flags_path, winners.select("zone", "time_start"))
 
     return start(raw, update, checkpoint, available_now, "anomaly_flags")
