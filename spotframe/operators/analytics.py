@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spotframe.functions import normalize_zones, utc_date, weekday_name
+from spotframe.functions.joins import salted_join
 from spotframe.operators.select import add_zone_label, select_prices
 from spotframe.schema import DEFAULT_ZONES
 
@@ -222,7 +223,7 @@ def price_box_stats(prices: DataFrame, zones=None, start=None, end=None, approx:
 
     Two passes: quartiles per zone, then the per-zone fences are joined back
     to the prices to find the most extreme prices inside them and count those
-    outside.  The fence table has one row per zone.
+    outside.  The fence table has one row per zone and is joined with a salt.
     """
     sel = select_prices(prices, zones, start, end).where(F.col(PRICE).isNotNull()).select("zone", PRICE)
     quart = sel.groupBy("zone").agg(_quartiles(F.col(PRICE), approx).alias("_q")).select(
@@ -234,7 +235,7 @@ def price_box_stats(prices: DataFrame, zones=None, start=None, end=None, approx:
     iqr = F.col("q3") - F.col("q1")
     fences = quart.withColumns({"_lo": F.col("q1") - 1.5 * iqr, "_hi": F.col("q3") + 1.5 * iqr})
     p = F.col(PRICE)
-    whiskers = sel.join(fences, "zone").groupBy("zone", "q1", "median", "q3").agg(
+    whiskers = salted_join(sel, fences, ["zone"]).groupBy("zone", "q1", "median", "q3").agg(
         F.min(F.when(p >= F.col("_lo"), p)).alias("lower_whisker"),
         F.max(F.when(p <= F.col("_hi"), p)).alias("upper_whisker"),
         F.count_if((p < F.col("_lo")) | (p > F.col("_hi"))).alias("n_outliers"),
@@ -251,10 +252,8 @@ def local_day_average(prices: DataFrame, zones_dim: DataFrame, zones=None, start
     selects UTC days of time_start, as everywhere else.
     """
     sel = select_prices(prices, zones, start, end)
-    tz = zones_dim.select(F.col("zone").alias("_tz_zone"), F.col("tz"))
-    local = sel.join(tz, sel["zone"] == tz["_tz_zone"], "left").withColumn(
-        "tz", F.coalesce(F.col("tz"), F.lit("UTC"))
-    )
+    tz = zones_dim.select("zone", "tz")
+    local = salted_join(sel, tz, ["zone"], "left").withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC")))
     return local.groupBy(
         "zone", F.to_date(F.from_utc_timestamp("time_start", F.col("tz"))).alias("local_date"), "tz"
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(PRICE).alias("avg_nok_per_kwh"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotframe.functions import add_hours, utc_date
+from spotframe.functions.joins import salted_join
 from spotframe.operators.grid import explode_range, on_grid, series_bounds
 
 DEFAULT_LAG = 168
@@ -144,7 +145,7 @@ def residual_histogram(residuals: DataFrame, bins: int = 60) -> DataFrame:
     flat = F.col("hi0") == F.col("lo0")
     idx = F.least(F.floor((F.col("residual") - F.col("lo0")) / F.col("_w")), F.lit(bins - 1))
     counts = (
-        e.join(rng, "zone")
+        salted_join(e, rng, ["zone"])
         .withColumn("bin", F.when(flat, F.lit(0)).otherwise(idx).cast("int"))
         .groupBy("zone", "bin")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotframe.functions import add_hours, hours_between
+from spotframe.functions.joins import salted_join
 
 # Grid hours generated per task-sized chunk before the chunks are spread out.
 GRID_CHUNK_HOURS = 24 * 7
@@ -28,12 +29,12 @@ def on_grid(prices: DataFrame, bounds: DataFrame, value: str = "nok_per_kwh") ->
     """Rows at a whole number of hours after their zone's ``t0``, with that number as ``k``.
 
     Quarter-hour rows at 15, 30 and 45 minutes past are dropped.  The bounds
-    table has one row per zone; adaptive execution broadcasts it when small.
+    table has one row per zone and is joined with a salt, so a long zone is
+    spread over many tasks even when the table is too large to broadcast.
     """
     offset = F.unix_micros("time_start") - F.unix_micros("t0")
     return (
-        prices.select("zone", "time_start", value)
-        .join(bounds.select("zone", "t0", "n_hours"), "zone")
+        salted_join(prices.select("zone", "time_start", value), bounds.select("zone", "t0", "n_hours"), ["zone"])
         .where(offset % F.lit(_MICROS_PER_HOUR) == 0)
         .withColumn("k", (offset / F.lit(_MICROS_PER_HOUR)).cast("long"))
     )

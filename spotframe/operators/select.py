@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotframe.functions import check_date_range, decimal_text, normalize_zones, utc_date, weekday_name
+from spotframe.functions.joins import salted_join
 from spotframe.schema import MONTH, PUBLIC_COLUMNS
 
 
@@ -88,11 +89,11 @@ def add_zone_label(df: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Add ``zone_label`` from the zones dimension, exactly as stored.
 
     A zone absent from the dimension gets NULL.  The dimension has one row per
-    zone; adaptive execution broadcasts it when its measured size is small
-    and falls back to a shuffle join otherwise.
+    zone and is joined with a salt, so rows of one large zone never meet in
+    one task.
     """
-    labels = zones_dim.select(F.col("zone").alias("_lz"), F.col("label").alias("zone_label"))
-    return df.join(labels, df["zone"] == labels["_lz"], "left").drop("_lz")
+    labels = zones_dim.select("zone", F.col("label").alias("zone_label"))
+    return salted_join(df, labels, ["zone"], "left")
 
 
 def dashboard_prices(df: DataFrame, zones_dim: DataFrame, zones=None, start=None, end=None) -> DataFrame:

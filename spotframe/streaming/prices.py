@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotframe.functions import month_of
+from spotframe.functions.joins import salted_join
 from spotframe.operators.clean import clean_prices, cleaning_rejects, with_validity
 from spotframe.operators.rolling import flag_anomalies
 from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked
@@ -134,8 +135,8 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
         spark.read.parquet(series_path)
         .where(F.col("zone").isin(zones))
         .select("zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh"))
-        .join(starts, "zone")
     )
+    series = salted_join(series, starts, ["zone"])
     recent = series.where(F.col("time_start") >= F.col("_from"))
     before = series.where(F.col("time_start") < F.col("_from"))
     latest_first = Window.partitionBy("zone").orderBy(F.col("time_start").desc())
@@ -150,7 +151,7 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
             spark.read.parquet(flags_path)
             .where(F.col("month") >= first_month)
             .drop("month")
-            .join(starts, "zone", "left")
+            .transform(lambda df: salted_join(df, starts, ["zone"], "left"))
             .where(F.col("_from").isNull() | (F.col("time_start") < F.col("_from")))
             .drop("_from")
         )
