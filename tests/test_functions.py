@@ -14,8 +14,11 @@ def test_salted_join_equals_plain_join(spark, how):
         F.col("id"),
     )
     small = spark.createDataFrame([("HOT", 1.0), ("B", 2.0), ("UNUSED", 3.0)], "zone string, v double")
-    got = sorted(salted_join(big, small, ["zone"], how, buckets=7).collect())
-    want = sorted(big.join(small, ["zone"], how).collect())
+    def key(r):
+        return (r["id"], r["zone"] or "", r["v"] or 0.0)
+
+    got = sorted(salted_join(big, small, ["zone"], how, buckets=7).collect(), key=key)
+    want = sorted(big.join(small, ["zone"], how).collect(), key=key)
     assert got == want
 
 
