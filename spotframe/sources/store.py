@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from spotframe.functions import month_of, nan_to_null
 from spotframe.operators.merge import append_rows, unmatched_rows
 from spotframe.schema import KEY, MONTH, STORE_COLUMNS, STORE_SCHEMA
-from spotframe.sources.tables import path_exists
+from spotframe.sources.tables import path_exists, write_parallelism
 
 STORE_FILE_SCHEMA = StructType(STORE_SCHEMA.fields + [StructField(MONTH, StringType())])
 
@@ -76,7 +76,7 @@ def _partitioned(df: DataFrame) -> DataFrame:
     return (
         df.select(*STORE_COLUMNS)
         .withColumn(MONTH, month_of("time_start"))
-        .repartition(MONTH, "zone")
+        .repartition(write_parallelism(df.sparkSession), MONTH, "zone")
         .sortWithinPartitions(MONTH, *KEY)
     )
 
@@ -176,7 +176,7 @@ def seed_ranked_store(stored: DataFrame, path: str) -> None:
     seeded = stored.select(*STORE_COLUMNS).withColumn(RANK, F.lit(None).cast(RANK_TYPE))
     (
         seeded.withColumn(MONTH, month_of("time_start"))
-        .repartition(MONTH, "zone")
+        .repartition(write_parallelism(seeded.sparkSession), MONTH, "zone")
         .sortWithinPartitions(MONTH, *KEY)
         .write.mode("overwrite")
         .partitionBy(MONTH)
@@ -219,7 +219,7 @@ def _merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
     merged = best.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in values])
     (
         merged.withColumn(MONTH, month_of("time_start"))
-        .repartition(MONTH, "zone")
+        .repartition(write_parallelism(spark), MONTH, "zone")
         .sortWithinPartitions(MONTH, *KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -33,6 +33,16 @@ def spread_input(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks for writes partitioned by folder columns: one per core of the cluster.
+
+    Rows are hash-partitioned on the folder columns, so each output folder
+    still gets one file; an explicit count keeps adaptive execution from
+    merging a small write into a single task that creates every folder.
+    """
+    return max(spark.sparkContext.defaultParallelism, 1)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spotframe.operators.clean import FETCH_ORDER, clean_prices
 from spotframe.operators.payloads import ingest_report, parse_payloads
 from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked
+from spotframe.sources.tables import spread_input
 from spotframe.streaming.prices import start, write_epoch
 
 
@@ -38,7 +39,7 @@ def start_bronze_ingest_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_input(batch).persist()
         try:
             write_epoch(ingest_report(batch), errors_path, epoch_id)
             winners = clean_prices(parse_payloads(batch, dedupe=False), order=FETCH_ORDER)

@@ -13,7 +13,7 @@ from spotframe.functions.joins import salted_join
 from spotframe.operators.clean import clean_prices, cleaning_rejects, with_validity
 from spotframe.operators.rolling import flag_anomalies
 from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked
-from spotframe.sources.tables import path_exists
+from spotframe.sources.tables import path_exists, spread_input, write_parallelism
 
 
 def raw_rank() -> F.Column:
@@ -60,7 +60,7 @@ def start_upsert_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_input(batch).persist()
         try:
             write_epoch(cleaning_rejects(batch), quarantine_path, epoch_id)
             merge_ranked(spark, store_path, ranked_winners(batch))
@@ -158,7 +158,7 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
         fresh = old.unionByName(fresh)
     (
         fresh.withColumn("month", month_of("time_start"))
-        .repartition("month", "zone")
+        .repartition(write_parallelism(spark), "month", "zone")
         .sortWithinPartitions("month", "zone", "time_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -183,8 +183,11 @@ def start_anomaly_stream(
     """
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        winners = ranked_winners(batch)
-        merge_ranked(spark, series_path, winners)
-        refresh_flags(spark, series_path, flags_path, winners.select("zone", "time_start"))
+        winners = ranked_winners(spread_input(batch)).persist()
+        try:
+            merge_ranked(spark, series_path, winners)
+            refresh_flags(spark, series_path, flags_path, winners.select("zone", "time_start"))
+        finally:
+            winners.unpersist()
 
     return start(raw, update, checkpoint, available_now, "anomaly_flags")
