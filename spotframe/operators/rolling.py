@@ -11,8 +11,10 @@ every task's input is bounded by the block size.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from spotframe.schema import find_column
 
@@ -40,6 +42,56 @@ def with_position(df: DataFrame, key: str = "zone", order: str = "time_start") -
     )
 
 
+def _blocks(df: DataFrame, frame: int, key: str, order: str, block_rows: int) -> DataFrame:
+    """Rows with ``_pos``, their home block ``_home`` and block ``_blk``; tails are copied forward."""
+    if block_rows < frame:
+        raise ValueError("block_rows must be at least the frame length")
+    halo = frame - 1
+    pos = with_position(df, key, order)
+    block = F.floor(F.col("_pos") / block_rows)
+    in_tail = (F.col("_pos") % block_rows) >= (block_rows - halo)
+    return pos.withColumn("_home", block).withColumn(
+        "_blk", F.explode(F.when(in_tail, F.array(block, block + 1)).otherwise(F.array(block)))
+    )
+
+
+def _window_engine(spread: DataFrame, value: str, frame: int, key: str) -> DataFrame:
+    w = Window.partitionBy(key, "_blk").orderBy("_pos").rowsBetween(-(frame - 1), 0)
+    v = F.col(value)
+    return spread.withColumns(
+        {
+            "n_valid": F.count(v).over(w).cast("int"),
+            "rolling_mean": F.avg(v).over(w),
+            "rolling_std": F.stddev_samp(v).over(w),
+        }
+    )
+
+
+def _pandas_engine(spread: DataFrame, value: str, frame: int, key: str) -> DataFrame:
+    out_schema = StructType(
+        spread.schema.fields
+        + [
+            StructField("n_valid", IntegerType()),
+            StructField("rolling_mean", DoubleType()),
+            StructField("rolling_std", DoubleType()),
+        ]
+    )
+
+    def roll(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="stable").reset_index(drop=True)
+        x = pd.to_numeric(pdf[value], errors="coerce").astype("float64")
+        r = x.rolling(frame, min_periods=1)
+        n = r.count().astype("int32")
+        mean = r.mean()
+        std = r.std(ddof=1)
+        pdf["n_valid"] = n
+        pdf["rolling_mean"] = mean.where(n > 0)
+        pdf["rolling_std"] = std.where(n > 1)
+        return pdf
+
+    return spread.groupBy(key, "_blk").applyInPandas(roll, out_schema)
+
+
 def rolling_aggregates(
     df: DataFrame,
     value: str,
@@ -47,42 +99,39 @@ def rolling_aggregates(
     key: str = "zone",
     order: str = "time_start",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    engine: str = "pandas",
 ) -> DataFrame:
     """Add ``n_valid``, ``rolling_mean`` and ``rolling_std`` over the last ``frame`` rows.
 
     The frame is the row and the ``frame - 1`` rows before it in the same key,
     counted in rows (it reaches across time gaps).  ``n_valid`` counts
     non-NULL values; mean and sample std use only those.
+
+    Spark partitions and shuffles the rows into bounded (key, block) groups
+    either way.  ``engine="pandas"`` then rolls each group with pandas'
+    running sums, O(1) per row, and an exact zero deviation for constant
+    frames.  ``engine="window"`` uses Spark's row frame, which re-aggregates
+    all ``frame`` rows for every output row.
     """
-    if block_rows < frame:
-        raise ValueError("block_rows must be at least the frame length")
-    halo = frame - 1
-    pos = with_position(df, key, order)
-    block = F.floor(F.col("_pos") / block_rows)
-    in_tail = (F.col("_pos") % block_rows) >= (block_rows - halo)
-    spread = pos.withColumn("_home", block).withColumn(
-        "_blk", F.explode(F.when(in_tail, F.array(block, block + 1)).otherwise(F.array(block)))
-    )
-    w = Window.partitionBy(key, "_blk").orderBy("_pos").rowsBetween(-halo, 0)
-    v = F.col(value)
-    return (
-        spread.withColumns(
-            {
-                "n_valid": F.count(v).over(w).cast("int"),
-                "rolling_mean": F.avg(v).over(w),
-                "rolling_std": F.stddev_samp(v).over(w),
-            }
-        )
-        .where(F.col("_blk") == F.col("_home"))
-        .drop("_pos", "_home", "_blk")
-    )
+    spread = _blocks(df, frame, key, order, block_rows)
+    if engine == "pandas":
+        rolled = _pandas_engine(spread, value, frame, key)
+    elif engine == "window":
+        rolled = _window_engine(spread, value, frame, key)
+    else:
+        raise ValueError(f"unknown rolling engine {engine!r}")
+    return rolled.where(F.col("_blk") == F.col("_home")).drop("_pos", "_home", "_blk")
 
 
 def rolling_stats(
-    prices: DataFrame, price_col: str = "nok_per_kwh", frame: int = 168, min_periods: int = 24
+    prices: DataFrame,
+    price_col: str = "nok_per_kwh",
+    frame: int = 168,
+    min_periods: int = 24,
+    engine: str = "pandas",
 ) -> DataFrame:
     """Rolling mean and sample std per zone; both NULL with fewer than ``min_periods`` values."""
-    out = rolling_aggregates(prices, price_col, frame)
+    out = rolling_aggregates(prices, price_col, frame, engine=engine)
     enough = F.col("n_valid") >= min_periods
     return out.withColumns(
         {
@@ -98,6 +147,7 @@ def flag_anomalies(
     frame: int = 168,
     min_periods: int = 24,
     threshold: float = 3.0,
+    engine: str = "pandas",
 ) -> DataFrame:
     """Add ``z`` and ``is_anomaly``: |price - rolling mean| / rolling std above ``threshold``.
 
@@ -109,7 +159,7 @@ def flag_anomalies(
     col = find_column(prices, price_col)
     if col is None:
         return prices.withColumns({"z": F.lit(None).cast("double"), "is_anomaly": F.lit(False)})
-    out = rolling_stats(prices, col, frame, min_periods)
+    out = rolling_stats(prices, col, frame, min_periods, engine)
     z = F.when(
         F.col(col).isNotNull() & (F.col("rolling_std") != 0),
         F.try_divide(F.abs(F.col(col) - F.col("rolling_mean")), F.col("rolling_std")),

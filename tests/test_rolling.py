@@ -55,14 +55,15 @@ def test_empty_and_missing_column(spark):
     assert "z" in rolling.flag_anomalies(upper).columns
 
 
-def test_blocks_give_the_same_frames_as_one_window(spark):
+@pytest.mark.parametrize("engine", ["pandas", "window"])
+def test_blocks_give_the_same_frames_as_one_window(spark, engine):
     """Small blocks force halos across many block borders; compare with brute force."""
     pts = {
         "NO1": [(h, None if h % 37 == 0 else float((h * 7919) % 101)) for h in range(0, 900) if h % 13 != 5],
         "NO2": [(h * 0.25, float(h % 11)) for h in range(500)],
     }
     prices = stored(spark, pts)
-    blocked = rolling.rolling_aggregates(prices, "nok_per_kwh", 168, block_rows=200).collect()
+    blocked = rolling.rolling_aggregates(prices, "nok_per_kwh", 168, block_rows=200, engine=engine).collect()
     got = {(r["zone"], r["time_start"]): r for r in blocked}
     assert len(got) == prices.count()
     for zone, rows in pts.items():
@@ -73,3 +74,11 @@ def test_blocks_give_the_same_frames_as_one_window(spark):
             assert r["n_valid"] == len(frame)
             if frame:
                 assert r["rolling_mean"] == pytest.approx(sum(frame) / len(frame))
+            else:
+                assert r["rolling_mean"] is None
+            if len(frame) > 1:
+                m = sum(frame) / len(frame)
+                var = sum((v - m) ** 2 for v in frame) / (len(frame) - 1)
+                assert r["rolling_std"] == pytest.approx(var**0.5, rel=1e-9, abs=1e-12)
+            else:
+                assert r["rolling_std"] is None
