@@ -324,7 +324,8 @@ def stream_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _stream_dirs(spark, "stream-anomaly")
     raw = table_stream(spark, tables_dir, "raw_prices")
     stream_prices.start_anomaly_stream(spark, raw, d["table"], d["side"], d["checkpoint"]).awaitTermination()
-    return spark.read.parquet(d["side"]).select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
+    flags = spark.read.schema(stream_prices.FLAGS_SCHEMA).parquet(d["side"])
+    return flags.select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
 
 
 def stream_ingest_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from spotframe.functions import month_of
 from spotframe.functions.joins import salted_join
 from spotframe.operators.clean import clean_prices, cleaning_rejects, with_validity
 from spotframe.operators.rolling import flag_anomalies
-from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked
+from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked, ranked_schema
 from spotframe.sources.tables import path_exists, spread_input, write_parallelism
 
 
@@ -114,6 +116,34 @@ def start_latest_price_stream(
 
 # Rows before a changed time whose values a 168-row frame still reads.
 FRAME = 168
+# Days before a change in which its frame context is looked for first.
+LOOKBACK_DAYS = 31
+
+FLAGS_SCHEMA = StructType(
+    [
+        StructField("zone", StringType()),
+        StructField("time_start", TimestampType()),
+        StructField("NOK_per_kWh", DoubleType()),
+        StructField("z", DoubleType()),
+        StructField("is_anomaly", BooleanType()),
+        StructField("month", StringType()),
+    ]
+)
+
+
+def _context_rows(series: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ``FRAME - 1`` rows of each zone just before its ``_from`` time.
+
+    A per-zone top-k by time, which Spark limits inside each partition before
+    the shuffle, so no task gathers a zone's history.
+    """
+    before = salted_join(series, starts, ["zone"]).where(F.col("time_start") < F.col("_from"))
+    latest_first = Window.partitionBy("zone").orderBy(F.col("time_start").desc())
+    return (
+        before.withColumn("_r", F.row_number().over(latest_first))
+        .where(F.col("_r") < FRAME)
+        .drop("_r", "_from")
+    )
 
 
 def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, changed: DataFrame) -> None:
@@ -121,50 +151,69 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
 
     ``changed`` holds the merged records of a micro-batch.  Rows of a zone
     from its earliest changed time onward get new flags, computed with the
-    ``FRAME - 1`` rows before that time as context (a per-zone top-k, which
-    Spark limits inside each partition before the shuffle).  Flags of the
-    months from the earliest change on are rewritten; other zones' rows in
-    those months are carried over unchanged.
+    ``FRAME - 1`` rows before that time as context.  The context is looked
+    for in the months from ``LOOKBACK_DAYS`` before the change; only zones
+    with too few rows there read their older months.  Flags of the months
+    from the earliest change on are rewritten; other zones' rows in those
+    months are carried over unchanged.
     """
     starts = changed.groupBy("zone").agg(F.min("time_start").alias("_from"))
-    zones = [r[0] for r in starts.select("zone").collect()]
+    bounds = starts.agg(F.collect_list("zone").alias("zones"), F.min("_from").alias("first")).first()
+    zones = list(bounds["zones"] or [])
     if not zones:
         return
-    first_month = changed.agg(F.min(month_of("time_start"))).first()[0]
+    first_month = bounds["first"].strftime("%Y-%m")
+    near_month = (bounds["first"] - dt.timedelta(days=LOOKBACK_DAYS)).strftime("%Y-%m")
     series = (
-        spark.read.parquet(series_path)
+        spark.read.schema(ranked_schema())
+        .parquet(series_path)
         .where(F.col("zone").isin(zones))
-        .select("zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh"))
-    )
-    series = salted_join(series, starts, ["zone"])
-    recent = series.where(F.col("time_start") >= F.col("_from"))
-    before = series.where(F.col("time_start") < F.col("_from"))
-    latest_first = Window.partitionBy("zone").orderBy(F.col("time_start").desc())
-    context = before.withColumn("_r", F.row_number().over(latest_first)).where(F.col("_r") < FRAME).drop("_r")
-    fresh = (
-        flag_anomalies(recent.unionByName(context), "NOK_per_kWh")
-        .where(F.col("time_start") >= F.col("_from"))
-        .select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
+        .select("zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh"), "month")
     )
-    if path_exists(spark, flags_path):
-        old = (
-            spark.read.parquet(flags_path)
-            .where(F.col("month") >= first_month)
-            .drop("month")
-            .transform(lambda df: salted_join(df, starts, ["zone"], "left"))
-            .where(F.col("_from").isNull() | (F.col("time_start") < F.col("_from")))
-            .drop("_from")
+    near = series.where(F.col("month") >= near_month).drop("month")
+    context = _context_rows(near, starts).persist()
+    try:
+        found = context.groupBy("zone").count()
+        short = [
+            r[0]
+            for r in salted_join(starts, found, ["zone"], "left").where(
+                F.coalesce(F.col("count"), F.lit(0)) < FRAME - 1
+            ).select("zone").collect()
+        ]
+        if short:
+            far = series.where(F.col("zone").isin(short)).drop("month")
+            context = context.where(~F.col("zone").isin(short)).unionByName(
+                _context_rows(far, starts.where(F.col("zone").isin(short)))
+            )
+        recent = salted_join(near, starts, ["zone"]).where(F.col("time_start") >= F.col("_from"))
+        fresh = (
+            flag_anomalies(recent.drop("_from").unionByName(context), "NOK_per_kWh")
+            .transform(lambda df: salted_join(df, starts, ["zone"]))
+            .where(F.col("time_start") >= F.col("_from"))
+            .select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
         )
-        fresh = old.unionByName(fresh)
-    (
-        fresh.withColumn("month", month_of("time_start"))
-        .repartition(write_parallelism(spark), "month", "zone")
-        .sortWithinPartitions("month", "zone", "time_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(flags_path)
-    )
+        if path_exists(spark, flags_path):
+            old = (
+                spark.read.schema(FLAGS_SCHEMA)
+                .parquet(flags_path)
+                .where(F.col("month") >= first_month)
+                .drop("month")
+                .transform(lambda df: salted_join(df, starts, ["zone"], "left"))
+                .where(F.col("_from").isNull() | (F.col("time_start") < F.col("_from")))
+                .drop("_from")
+            )
+            fresh = old.unionByName(fresh)
+        (
+            fresh.withColumn("month", month_of("time_start"))
+            .repartition(write_parallelism(spark), "month", "zone")
+            .sortWithinPartitions("month", "zone", "time_start")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(flags_path)
+        )
+    finally:
+        context.unpersist()
 
 
 def start_anomaly_stream(

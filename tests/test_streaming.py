@@ -115,3 +115,30 @@ def test_bronze_stream_matches_batch_ingest(spark, small_tables_dir, work):
     ingest.ingest_from_log(spark, log, expected_path)
     expected = store.read_store(spark, expected_path).select(*TABLE_COLS).toPandas()
     assert_same_rows(store.read_store(spark, table).select(*TABLE_COLS), expected)
+
+
+def test_flag_refresh_reaches_back_for_context(spark, work):
+    """A sparse zone's frame context lies far beyond the lookback window."""
+    from spotframe.sources.store import RANK, RANK_TYPE, merge_ranked
+    from tests.fixtures import stored
+
+    dense = [(h, float((h * 37) % 23)) for h in range(1500)]
+    sparse = [(240 * i, float((i * 11) % 7)) for i in range(250)]
+    base = stored(spark, {"A": dense, "B": sparse})
+    rank0 = F.struct(F.col("time_start").alias("r1"), F.lit(1).cast("long").alias("r2"), F.lit(0).alias("r3"))
+    series, flags = str(work / "series"), str(work / "flags")
+    merge_ranked(spark, series, base.withColumn(RANK, rank0.cast(RANK_TYPE)))
+    stream_prices.refresh_flags(spark, series, flags, base.select("zone", "time_start"))
+
+    late = stored(spark, {"A": [(1400, 500.0)], "B": [(240 * 249, 900.0)]})
+    rank1 = F.struct(F.col("time_start").alias("r1"), F.lit(2).cast("long").alias("r2"), F.lit(0).alias("r3"))
+    merge_ranked(spark, series, late.withColumn(RANK, rank1.cast(RANK_TYPE)))
+    stream_prices.refresh_flags(spark, series, flags, late.select("zone", "time_start"))
+
+    full = base.join(late.select("zone", "time_start"), ["zone", "time_start"], "left_anti").unionByName(late)
+    expected = flag_anomalies(full.withColumnRenamed("nok_per_kwh", "NOK_per_kWh"), "NOK_per_kWh").select(
+        "zone", "time_start", "NOK_per_kWh", "z", "is_anomaly"
+    )
+    got = spark.read.schema(stream_prices.FLAGS_SCHEMA).parquet(flags).drop("month")
+    assert_same_rows(got, expected.toPandas())
+    assert got.where("is_anomaly").count() >= 2
