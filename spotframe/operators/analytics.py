@@ -257,3 +257,19 @@ def local_day_average(prices: DataFrame, zones_dim: DataFrame, zones=None, start
     return local.groupBy(
         "zone", F.to_date(F.from_utc_timestamp("time_start", F.col("tz"))).alias("local_date"), "tz"
     ).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(PRICE).alias("avg_nok_per_kwh"))
+
+
+def hourly_prices(prices: DataFrame, zones=None, start=None, end=None) -> DataFrame:
+    """One price per zone and UTC hour: the mean of the rows starting in that hour.
+
+    Zones that switched to quarter-hour prices have four rows per hour; this
+    gives them the same hourly shape as the others, so hourly analyses and
+    backtests compare like with like.  ``n_rows`` counts the rows of the hour
+    and the means skip NULL prices.
+    """
+    sel = select_prices(prices, zones, start, end)
+    return sel.groupBy("zone", F.date_trunc("hour", "time_start").alias("time_start")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("nok_per_kwh").alias("nok_per_kwh"),
+        F.avg("eur_per_kwh").alias("eur_per_kwh"),
+    )

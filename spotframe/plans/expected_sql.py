@@ -116,6 +116,12 @@ FROM spot_prices p LEFT JOIN zones z ON z.zone = p.zone
 GROUP BY ALL
 """
 
+HOURLY_FROM_QUARTER_HOURS_SQL = """
+SELECT zone, date_trunc('hour', time_start) AS time_start, count(*) AS n_rows,
+       avg(nok_per_kwh) AS nok_per_kwh, avg(eur_per_kwh) AS eur_per_kwh
+FROM spot_prices GROUP BY ALL
+"""
+
 HOURLY_PROFILE_SQL = f"""
 SELECT h.zone, z.label AS zone_label, h.hour, h.avg_nok_per_kwh
 FROM (SELECT zone, CAST(hour({_utc('time_start')}) AS INTEGER) AS hour, avg(nok_per_kwh) AS avg_nok_per_kwh
@@ -418,6 +424,7 @@ STATEMENTS = {
     "daily_zone_matrix": DAILY_ZONE_MATRIX_SQL,
     "zone_spread": ZONE_SPREAD_SQL,
     "hourly_profile": HOURLY_PROFILE_SQL,
+    "hourly_from_quarter_hours": HOURLY_FROM_QUARTER_HOURS_SQL,
     "local_day_average": LOCAL_DAY_AVERAGE_SQL,
     "weekly_heatmap": WEEKLY_HEATMAP_SQL,
     "describe_prices": DESCRIBE_PRICES_SQL,

@@ -128,6 +128,11 @@ def local_day_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.local_day_average(_prices(spark, tables_dir), _table(spark, tables_dir, "zones"))
 
 
+def hourly_from_quarter_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One mean price per zone and UTC hour, folding quarter-hour rows into their hour."""
+    return analytics.hourly_prices(_prices(spark, tables_dir))
+
+
 def hourly_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_profile(_prices(spark, tables_dir), _table(spark, tables_dir, "zones"))
 

@@ -134,3 +134,10 @@ def test_request_manifest(spark):
         requests.request_manifest(zones, "2025-01-01", "2025-01-01", ["SE1"])
     with pytest.raises(ValueError):
         requests.request_manifest(zones, "2025-01-02", "2025-01-01")
+
+
+def test_hourly_prices_fold_quarter_hours(spark):
+    df = stored(spark, {"Q": [(0, 1.0), (0.25, 2.0), (0.5, None), (0.75, 6.0), (1, 5.0)]})
+    got = {r["time_start"]: r for r in analytics.hourly_prices(df).collect()}
+    assert got[at(0)]["n_rows"] == 4 and got[at(0)]["nok_per_kwh"] == 3.0
+    assert got[at(1)]["n_rows"] == 1 and got[at(1)]["nok_per_kwh"] == 5.0
