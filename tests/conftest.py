@@ -1,8 +1,14 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Spark hands timestamps to Python as naive local times; the tests compare
+# them with UTC wall times, so the test process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
