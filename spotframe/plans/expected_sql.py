@@ -117,7 +117,7 @@ GROUP BY ALL
 """
 
 HOURLY_FROM_QUARTER_HOURS_SQL = """
-SELECT zone, date_trunc('hour', time_start) AS time_start, count(*) AS n_rows,
+SELECT zone, date_trunc('hour', time_start AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS time_start, count(*) AS n_rows,
        avg(nok_per_kwh) AS nok_per_kwh, avg(eur_per_kwh) AS eur_per_kwh
 FROM spot_prices GROUP BY ALL
 """
