@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,11 @@ def raw_rank() -> F.Column:
 
 def start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     """Run ``fn`` on every micro-batch, with progress kept in ``checkpoint``."""
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+    writer = (
+        stream.writeStream.foreachBatch(fn)
+        .option("checkpointLocation", checkpoint)
+        .queryName(f"{name}-{uuid.uuid4().hex[:8]}")
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -108,7 +113,7 @@ def start_latest_price_stream(
         best.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .queryName("latest_prices")
+        .queryName(f"latest_prices-{uuid.uuid4().hex[:8]}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
