@@ -30,14 +30,15 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_prices(spark, table_path(tables_dir, "spot_prices"))
 
 
-# Tables whose rows carry heavy per-row work (parsing text and JSON).
-_SPREAD = ("raw_prices", "fetch_log")
+# Tables whose rows carry heavy per-row work (parsing text and JSON), with
+# the columns that identify a row, used to spread them over the cores.
+_SPREAD = {"raw_prices": ("batch_id", "seq"), "fetch_log": ("request_id",)}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     df = read_table(spark, tables_dir, name)
-    return spread_input(df) if name in _SPREAD else df
+    return spread_input(df, _SPREAD[name]) if name in _SPREAD else df
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -18,19 +18,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores.
 
     A large dataset arrives as many files and splits and is left alone; a
     single unsplittable file (one Parquet row group) would otherwise keep
     every per-row step of the first stage, such as parsing JSON bodies, in
-    one task.  Reading the split count plans the scan but runs no job.
+    one task.  Rows are hash-partitioned on ``by`` (all columns when empty):
+    deterministic on a retry like round-robin, but without the sort that
+    round-robin partitioning runs first.  Reading the split count plans the
+    scan but runs no job.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    cols = [c for c in by if c in df.columns] or df.columns
+    return df.repartition(cores, *cols)
 
 
 def write_parallelism(spark: SparkSession) -> int:

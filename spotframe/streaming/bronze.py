@@ -39,7 +39,7 @@ def start_bronze_ingest_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = spread_input(batch).persist()
+        batch = spread_input(batch, ("request_id",)).persist()
         try:
             write_epoch(ingest_report(batch), errors_path, epoch_id)
             winners = clean_prices(parse_payloads(batch, dedupe=False), order=FETCH_ORDER)

@@ -67,7 +67,7 @@ def start_upsert_stream(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        batch = spread_input(batch).persist()
+        batch = spread_input(batch, ("batch_id", "seq")).persist()
         try:
             write_epoch(cleaning_rejects(batch), quarantine_path, epoch_id)
             merge_ranked(spark, store_path, ranked_winners(batch))
@@ -237,7 +237,7 @@ def start_anomaly_stream(
     """
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        winners = ranked_winners(spread_input(batch)).persist()
+        winners = ranked_winners(spread_input(batch, ("batch_id", "seq"))).persist()
         try:
             merge_ranked(spark, series_path, winners)
             refresh_flags(spark, series_path, flags_path, winners.select("zone", "time_start"))
