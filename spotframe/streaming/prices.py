@@ -144,11 +144,7 @@ def _context_rows(series: DataFrame, starts: DataFrame) -> DataFrame:
     """
     before = salted_join(series, starts, ["zone"]).where(F.col("time_start") < F.col("_from"))
     latest_first = Window.partitionBy("zone").orderBy(F.col("time_start").desc())
-    return (
-        before.withColumn("_r", F.row_number().over(latest_first))
-        .where(F.col("_r") < FRAME)
-        .drop("_r", "_from")
-    )
+    return before.withColumn("_r", F.row_number().over(latest_first)).where(F.col("_r") < FRAME).drop("_r")
 
 
 def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, changed: DataFrame) -> None:
@@ -191,9 +187,9 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
                 _context_rows(far, starts.where(F.col("zone").isin(short)))
             )
         recent = salted_join(near, starts, ["zone"]).where(F.col("time_start") >= F.col("_from"))
+        # Every row carries its zone's _from through the flag computation.
         fresh = (
-            flag_anomalies(recent.drop("_from").unionByName(context), "NOK_per_kWh")
-            .transform(lambda df: salted_join(df, starts, ["zone"]))
+            flag_anomalies(recent.unionByName(context), "NOK_per_kWh")
             .where(F.col("time_start") >= F.col("_from"))
             .select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
         )
