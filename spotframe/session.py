@@ -22,14 +22,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach.  When it
-    is unset (a local session) a fresh local folder is created and registered
-    so that ``checkpoint()`` and the jobs' scratch tables have a home.
+    On a cluster this setting must name storage every executor can reach,
+    and it is required.  In a local session, when it is unset, a fresh local
+    folder is created and registered so that ``checkpoint()`` and the jobs'
+    scratch tables have a home.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="spotframe-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

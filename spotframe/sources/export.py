@@ -31,13 +31,14 @@ def default_export_name(zones=None, start=None, end=None) -> str:
 
 def export_prices(
     selection: DataFrame, fmt: str = "csv", out: str | None = None, base_dir: str | None = None,
-    zones=None, start=None, end=None,
+    zones=None, start=None, end=None, overwrite: bool = False,
 ) -> str:
     """Write the seven public columns of a selection; return the folder written.
 
     Without ``out`` the folder is ``base_dir/<default name>``.  CSV gets a
     header line, empty fields for NULL and timestamps with their offset.
-    An empty selection still writes a header-only export.
+    An empty selection still writes a header-only export.  An existing
+    folder is an error unless ``overwrite`` is set.
     """
     name = check_format(fmt)
     if out is None:
@@ -45,15 +46,16 @@ def export_prices(
             raise ValueError("export needs an output folder or a base folder")
         out = os.path.join(base_dir, default_export_name(zones, start, end))
     rows = selection.select(*PUBLIC_COLUMNS)
+    mode = "overwrite" if overwrite else "errorifexists"
     if name == "csv":
         (
-            rows.write.mode("overwrite")
+            rows.write.mode(mode)
             .option("header", True)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
             .csv(out)
         )
     else:
-        rows.write.mode("overwrite").parquet(out)
+        rows.write.mode(mode).parquet(out)
     return out
 
 

@@ -103,11 +103,17 @@ def test_export_round_trip(spark, tmp_path, two_zones):
     odd = two_zones.withColumn("exr", F.when(F.col("zone") == "NO2", None).otherwise(F.col("exr")))
     expected = select.query_prices(odd, ["NO2"]).toPandas()
     for fmt in ("csv", "PARQUET"):
-        out = export.export_prices(select.query_prices(odd, ["NO2"]), fmt, base_dir=str(tmp_path), zones=["NO2"])
+        base = str(tmp_path / fmt)
+        out = export.export_prices(select.query_prices(odd, ["NO2"]), fmt, base_dir=base, zones=["NO2"])
         assert out.endswith("spot_prices_NO2_all_all")
         assert_same_rows(export.read_export(spark, out, fmt), expected)
     with pytest.raises(ValueError):
         export.export_prices(odd, "json", base_dir=str(tmp_path))
+    base = str(tmp_path / "csv")
+    with pytest.raises(Exception, match="already exists"):
+        export.export_prices(select.query_prices(odd, ["NO2"]), "csv", base_dir=base, zones=["NO2"])
+    again = export.export_prices(select.query_prices(odd, ["NO2"]), "csv", base_dir=base, zones=["NO2"], overwrite=True)
+    assert export.read_export(spark, again, "csv").count() == len(expected)
     empty = export.export_prices(select.query_prices(odd, ["NO7"]), "csv", out=str(tmp_path / "empty"))
     assert export.read_export(spark, empty, "csv").count() == 0
     texts = [open(os.path.join(empty, f)).read() for f in os.listdir(empty) if f.endswith(".csv")]
