@@ -14,7 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, TimestampType
 
 from spotframe.schema import find_column
 
@@ -68,6 +68,10 @@ def _window_engine(spread: DataFrame, value: str, frame: int, key: str) -> DataF
 
 
 def _pandas_engine(spread: DataFrame, value: str, frame: int, key: str) -> DataFrame:
+    # Timestamps travel as epoch microseconds: pandas' nanosecond datetimes
+    # stop at the year 2262 and the values are only passed through.
+    stamps = [f.name for f in spread.schema.fields if isinstance(f.dataType, TimestampType)]
+    spread = spread.withColumns({c: F.unix_micros(c) for c in stamps})
     out_schema = StructType(
         spread.schema.fields
         + [
@@ -89,7 +93,8 @@ def _pandas_engine(spread: DataFrame, value: str, frame: int, key: str) -> DataF
         pdf["rolling_std"] = std.where(n > 1)
         return pdf
 
-    return spread.groupBy(key, "_blk").applyInPandas(roll, out_schema)
+    rolled = spread.groupBy(key, "_blk").applyInPandas(roll, out_schema)
+    return rolled.withColumns({c: F.timestamp_micros(c) for c in stamps})
 
 
 def rolling_aggregates(

@@ -82,3 +82,10 @@ def test_blocks_give_the_same_frames_as_one_window(spark, engine):
                 assert r["rolling_std"] == pytest.approx(var**0.5, rel=1e-9, abs=1e-12)
             else:
                 assert r["rolling_std"] is None
+
+
+def test_far_future_times_pass_through(spark):
+    """Times beyond the range of nanosecond datetimes keep their values."""
+    far = stored(spark, {"NO1": [(24 * 365 * 300 + h, float(h % 5)) for h in range(40)]})
+    out = rolling.rolling_stats(far).orderBy("time_start").collect()
+    assert out[0]["time_start"].year == 2324 and out[-1]["n_valid"] == 40
