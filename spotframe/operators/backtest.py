@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotframe.functions import add_hours, utc_date
@@ -39,25 +39,51 @@ def _check_lags(lags: Sequence[int]) -> list[int]:
     return out
 
 
-def backtest_rows(prices: DataFrame, lags: Sequence[int] = (DEFAULT_LAG,), value: str = "nok_per_kwh") -> DataFrame:
+def _n_folds() -> Column:
+    """Complete 24-hour folds for lag ``lag`` over ``n_hours`` grid hours."""
+    return (
+        F.when(F.col("n_hours") >= F.col("lag") + 24, F.floor((F.col("n_hours") - F.col("lag")) / 24))
+        .otherwise(0)
+        .cast("long")
+    )
+
+
+def fold_plan(prices: DataFrame, lags: Sequence[int] = (DEFAULT_LAG,)) -> DataFrame:
+    """Per zone and lag: ``t0``, ``n_hours`` and ``n_folds``; one small row each."""
+    lag_arr = F.array(*[F.lit(x) for x in _check_lags(lags)])
+    bounds = series_bounds(prices)
+    return bounds.select("zone", "t0", "n_hours", F.explode(lag_arr).alias("lag")).withColumn("n_folds", _n_folds())
+
+
+def backtest_rows(
+    prices: DataFrame,
+    lags: Sequence[int] = (DEFAULT_LAG,),
+    value: str = "nok_per_kwh",
+    last_hours: int | None = None,
+) -> DataFrame:
     """Backtest rows for one or more lags.
 
-    Columns: ``zone, lag, k, fold, time_start, y, yhat, n_folds, t0``.
+    Columns: ``zone, lag, k, fold, time_start, y, yhat, n_folds, t0``.  With
+    ``last_hours`` only each zone's last that many backtest hours are built.
     """
     lags = _check_lags(lags)
     lag_arr = F.array(*[F.lit(x) for x in lags])
     bounds = series_bounds(prices)
-    pts = on_grid(prices, bounds, value).select("zone", "k", F.col(value).alias("_p"))
+    pts = on_grid(prices, bounds, value).select("zone", "k", "n_hours", F.col(value).alias("_p"))
 
-    folds = F.when(
-        F.col("n_hours") >= F.col("lag") + 24, F.floor((F.col("n_hours") - F.col("lag")) / 24)
-    ).otherwise(0)
     per_lag = bounds.select("zone", "t0", "n_hours", F.explode(lag_arr).alias("lag")).withColumn(
-        "n_folds", folds.cast("long")
+        "n_folds", _n_folds()
     )
-    grid = explode_range(per_lag, F.col("lag"), F.col("n_folds") * 24, ["zone", "lag"])
-
-    with_lag = pts.select("zone", "k", "_p", F.explode(lag_arr).alias("lag"))
+    end = F.col("lag") + F.col("n_folds") * 24
+    first = F.col("lag") if last_hours is None else F.greatest(F.col("lag"), end - last_hours)
+    grid = explode_range(per_lag.withColumn("_first", first), F.col("_first"), end - F.col("_first"), ["zone", "lag"])
+    grid = grid.drop("_first")
+
+    with_lag = pts.select("zone", "k", "n_hours", "_p", F.explode(lag_arr).alias("lag"))
+    if last_hours is not None:
+        lag_end = F.col("lag") + _n_folds() * 24
+        # Actuals needed from the tail's first hour, forecasts from one lag before it.
+        with_lag = with_lag.where(F.col("k") + F.col("lag") >= lag_end - last_hours)
     contrib = with_lag.select(
         "zone", "lag", "k", F.col("_p").alias("y"), F.lit(None).cast("double").alias("yhat")
     ).unionByName(
@@ -167,7 +193,9 @@ def recent_forecasts(rows: DataFrame, hours: int = 336) -> DataFrame:
     """The last ``hours`` backtest rows per zone, oldest first.
 
     Backtest rows of a zone are consecutive grid hours, so the last ones are
-    found by position (``k``) with a filter, without a ranking window.
+    found by position (``k``) with a filter, without a ranking window.  Pass
+    rows built with ``backtest_rows(..., last_hours=hours)`` to build only
+    the tail.
     """
     last_k = F.col("lag") + F.col("n_folds") * 24
     return (
@@ -201,10 +229,116 @@ def hourly_errors(rows: DataFrame) -> DataFrame:
 def lag_comparison(prices: DataFrame, lags: Sequence[int] = LAG_GRID, value: str = "nok_per_kwh") -> DataFrame:
     """Backtest errors per zone and lag, marking the lag with the lowest MAE.
 
-    Ties go to the smaller lag; a zone whose errors are all NULL has no best lag.
+    Ties go to the smaller lag; a zone whose errors are all NULL has no best
+    lag.  Built from scored pairs and the fold plan, so no hourly grid is
+    generated for any lag.
     """
-    errors = forecast_errors(backtest_rows(prices, lags, value), "zone", "lag")
+    plan = fold_plan(prices, lags).where(F.col("n_folds") >= 1)
+    scored = _pair_errors(scored_pairs(prices, lags, value), "zone", "lag")
+    errors = plan.withColumn("lag", F.col("lag").cast("int")).join(scored, ["zone", "lag"], "left").select(
+        "zone",
+        "lag",
+        (F.col("n_folds") * 24).cast("long").alias("n_hours"),
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        "mae",
+        "rmse",
+    )
     best = Window.partitionBy("zone").orderBy(F.col("mae").asc_nulls_last(), F.col("lag").asc())
     return errors.withColumn(
         "is_best", (F.row_number().over(best) == 1) & F.col("mae").isNotNull()
     ).select("zone", "lag", "n_hours", "n_scored", "mae", "rmse", "is_best")
+
+
+def scored_pairs(prices: DataFrame, lags: Sequence[int] = (DEFAULT_LAG,), value: str = "nok_per_kwh") -> DataFrame:
+    """Backtest hours whose actual and forecast rows both exist, for each lag.
+
+    Each on-grid price is emitted once per lag as the forecast of hour
+    ``k + lag`` and joined to the actual at ``(zone, k)``; no grid is built.
+    Either value may still be NULL (a stored NULL price).  Columns:
+    ``zone, lag, k, fold, y, yhat, t0``.
+    """
+    lags = _check_lags(lags)
+    lag_arr = F.array(*[F.lit(x) for x in lags])
+    pts = on_grid(prices, series_bounds(prices), value)
+    actual = pts.select("zone", "k", F.col(value).alias("y"))
+    forecast = pts.select(
+        "zone", "t0", "n_hours", F.explode(lag_arr).alias("lag"), "k", F.col(value).alias("yhat")
+    ).withColumn("k", F.col("k") + F.col("lag"))
+    forecast = forecast.where(F.col("k") < F.col("lag") + _n_folds() * 24)
+    pairs = forecast.join(actual, ["zone", "k"])
+    return pairs.select(
+        "zone",
+        F.col("lag").cast("int").alias("lag"),
+        "k",
+        F.floor((F.col("k") - F.col("lag")) / 24).cast("int").alias("fold"),
+        "y",
+        "yhat",
+        "t0",
+    )
+
+
+def _pair_errors(pairs: DataFrame, *group: str) -> DataFrame:
+    e = _error()
+    return pairs.groupBy(*group).agg(
+        F.count(e).alias("n_scored"),
+        F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+    )
+
+
+def report_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``backtest_report`` from the fold plan and scored pairs, without a grid."""
+    zones = plan.where(F.col("n_folds") >= 1)
+    errors = _pair_errors(pairs, "zone")
+    first = add_hours("t0", F.col("lag"))
+    last = add_hours("t0", F.col("lag") + F.col("n_folds") * 24 - 1)
+    return zones.join(errors, "zone", "left").select(
+        "zone",
+        F.col("n_folds").cast("long").alias("n_days"),
+        (F.col("n_folds") * 24).cast("long").alias("n_hours"),
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        "mae",
+        "rmse",
+        utc_date(first).alias("first_date"),
+        utc_date(last).alias("last_date"),
+    )
+
+
+def fold_errors_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``fold_errors`` with one row per zone and fold, folds without scores included."""
+    folds = plan.where(F.col("n_folds") >= 1).select(
+        "zone", "t0", "lag", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_folds") - 1)).alias("fold")
+    )
+    errors = _pair_errors(pairs, "zone", "fold")
+    return folds.withColumn("fold", F.col("fold").cast("int")).join(errors, ["zone", "fold"], "left").select(
+        "zone",
+        "fold",
+        add_hours("t0", F.col("lag") + F.col("fold") * 24).alias("fold_start"),
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        "mae",
+        "rmse",
+    )
+
+
+def hourly_errors_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``hourly_errors``: each fold holds every UTC hour of day once, so ``n_hours`` is the fold count."""
+    hours = plan.where(F.col("n_folds") >= 1).select(
+        "zone", "n_folds", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    )
+    stamped = pairs.withColumn("hour", F.hour(add_hours("t0", "k")).cast("int"))
+    e = _error()
+    errors = stamped.groupBy("zone", "hour").agg(F.count(e).alias("n_scored"), F.avg(F.abs(e)).alias("mae"))
+    return hours.join(errors, ["zone", "hour"], "left").select(
+        "zone",
+        F.col("hour").cast("int").alias("hour"),
+        F.col("n_folds").cast("long").alias("n_hours"),
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        "mae",
+    )
+
+
+def residuals_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Non-NULL residuals ``y - yhat`` with their zone and time."""
+    return pairs.where(_error().isNotNull()).select(
+        "zone", add_hours("t0", "k").alias("time_start"), "y", "yhat", _error().alias("residual")
+    )

@@ -189,7 +189,8 @@ def walk_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest.backtest_report(_backtest(spark, tables_dir))
+    prices = _prices(spark, tables_dir)
+    return backtest.report_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
 
 
 def forecast_residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,19 +198,23 @@ def forecast_residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def residual_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest.residual_histogram(backtest.forecast_residuals(_backtest(spark, tables_dir)))
+    pairs = backtest.scored_pairs(_prices(spark, tables_dir))
+    return backtest.residual_histogram(backtest.residuals_from_pairs(pairs))
 
 
 def recent_forecasts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest.recent_forecasts(_backtest(spark, tables_dir))
+    rows = backtest.backtest_rows(_prices(spark, tables_dir), last_hours=336)
+    return backtest.recent_forecasts(rows, 336)
 
 
 def backtest_fold_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest.fold_errors(_backtest(spark, tables_dir))
+    prices = _prices(spark, tables_dir)
+    return backtest.fold_errors_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
 
 
 def backtest_hourly_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return backtest.hourly_errors(_backtest(spark, tables_dir))
+    prices = _prices(spark, tables_dir)
+    return backtest.hourly_errors_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
 
 
 def backtest_lag_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,3 +120,23 @@ def test_hourly_grid_and_gaps_agree(spark):
     ]
     present = {r["k"] for r in grid.on_grid(prices, grid.series_bounds(prices)).where("zone = 'NO1'").collect()}
     assert sum(r["n_hours"] for r in gaps) == 100 - len(present)
+
+
+def test_pair_reports_equal_grid_reports(spark):
+    pts = [(h, None if h % 31 == 0 else float((h * 13) % 17)) for h in range(700) if h % 97 not in (5, 6, 7)]
+    prices = stored(spark, {"A": pts, "B": [(h, float(h % 24)) for h in range(3, 250)], "C": [(0, 1.0)]})
+    rows = backtest.backtest_rows(prices)
+    plan, pairs = backtest.fold_plan(prices), backtest.scored_pairs(prices)
+
+    def same(a, b):
+        ka = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in a.collect())
+        kb = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in b.collect())
+        assert ka == kb
+
+    same(backtest.report_from_pairs(plan, pairs), backtest.backtest_report(rows))
+    same(backtest.fold_errors_from_pairs(plan, pairs), backtest.fold_errors(rows))
+    same(backtest.hourly_errors_from_pairs(plan, pairs), backtest.hourly_errors(rows))
+    grid_res = backtest.forecast_residuals(rows).where(F.col("residual").isNotNull())
+    same(backtest.residuals_from_pairs(pairs), grid_res)
+    tail = backtest.recent_forecasts(backtest.backtest_rows(prices, last_hours=100), 100)
+    same(tail, backtest.recent_forecasts(rows, 100))
