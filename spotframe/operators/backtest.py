@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,22 +228,81 @@ def hourly_errors(rows: DataFrame) -> DataFrame:
     )
 
 
+# Grid hours per block when scoring many lags at once (about a year).
+LAG_BLOCK_HOURS = 24 * 7 * 52
+
+_LAG_SUMS_SCHEMA = "zone string, lag int, n_scored long, sum_abs double, sum_sq double"
+
+
+def lag_error_sums(
+    prices: DataFrame, lags: Sequence[int] = LAG_GRID, value: str = "nok_per_kwh", block_hours: int = LAG_BLOCK_HOURS
+) -> DataFrame:
+    """Per zone and lag: scored hours and the sums of |e| and e^2, for many lags in one pass.
+
+    Each zone's grid is cut into blocks of ``block_hours`` hours; a block also
+    receives the ``max(lags)`` hours before it, so every forecast it needs is
+    at hand.  One shuffle brings each block's prices together, and a
+    vectorised pass scores every lag by index arithmetic, returning partial
+    sums that a grouped aggregate adds up.  Shuffled data is about one copy
+    of the prices, whatever the number of lags.
+    """
+    lags = _check_lags(lags)
+    reach = max(lags)
+    if block_hours < reach:
+        raise ValueError("block_hours must be at least the largest lag")
+    pts = on_grid(prices, series_bounds(prices), value).select("zone", "k", "n_hours", F.col(value).alias("p"))
+    block = F.floor(F.col("k") / block_hours)
+    carried = (F.col("k") % block_hours) >= block_hours - reach
+    spread = pts.withColumn(
+        "_blk", F.explode(F.when(carried, F.array(block, block + 1)).otherwise(F.array(block)))
+    )
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        zone = pdf["zone"].iat[0]
+        blk = int(pdf["_blk"].iat[0])
+        n_hours = int(pdf["n_hours"].iat[0])
+        lo = blk * block_hours - reach
+        size = block_hours + reach
+        idx = pdf["k"].to_numpy(dtype=np.int64) - lo
+        present = np.zeros(size, dtype=bool)
+        price = np.full(size, np.nan)
+        present[idx] = True
+        price[idx] = pd.to_numeric(pdf["p"], errors="coerce").to_numpy(dtype=float)
+        home = np.arange(reach, size)
+        k = home + lo
+        out = []
+        for lag in lags:
+            folds = (n_hours - lag) // 24 if n_hours >= lag + 24 else 0
+            in_range = (k >= lag) & (k < lag + 24 * folds)
+            both = in_range & present[home] & present[home - lag]
+            e = price[home][both] - price[home - lag][both]
+            e = e[~np.isnan(e)]
+            out.append((zone, lag, int(e.size), float(np.abs(e).sum()), float((e * e).sum())))
+        return pd.DataFrame(out, columns=["zone", "lag", "n_scored", "sum_abs", "sum_sq"])
+
+    sums = spread.groupBy("zone", "_blk").applyInPandas(score, _LAG_SUMS_SCHEMA)
+    return sums.groupBy("zone", "lag").agg(
+        F.sum("n_scored").alias("n_scored"), F.sum("sum_abs").alias("sum_abs"), F.sum("sum_sq").alias("sum_sq")
+    )
+
+
 def lag_comparison(prices: DataFrame, lags: Sequence[int] = LAG_GRID, value: str = "nok_per_kwh") -> DataFrame:
     """Backtest errors per zone and lag, marking the lag with the lowest MAE.
 
     Ties go to the smaller lag; a zone whose errors are all NULL has no best
-    lag.  Built from scored pairs and the fold plan, so no hourly grid is
-    generated for any lag.
+    lag.  Built from per-block error sums and the fold plan, so no hourly
+    grid is generated for any lag.
     """
     plan = fold_plan(prices, lags).where(F.col("n_folds") >= 1)
-    scored = _pair_errors(scored_pairs(prices, lags, value), "zone", "lag")
-    errors = plan.withColumn("lag", F.col("lag").cast("int")).join(scored, ["zone", "lag"], "left").select(
+    sums = lag_error_sums(prices, lags, value)
+    n = F.col("n_scored")
+    errors = plan.withColumn("lag", F.col("lag").cast("int")).join(sums, ["zone", "lag"], "left").select(
         "zone",
         "lag",
         (F.col("n_folds") * 24).cast("long").alias("n_hours"),
-        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
-        "mae",
-        "rmse",
+        F.coalesce(n, F.lit(0)).cast("long").alias("n_scored"),
+        F.when(n > 0, F.col("sum_abs") / n).alias("mae"),
+        F.when(n > 0, F.sqrt(F.col("sum_sq") / n)).alias("rmse"),
     )
     best = Window.partitionBy("zone").orderBy(F.col("mae").asc_nulls_last(), F.col("lag").asc())
     return errors.withColumn(

@@ -140,3 +140,20 @@ def test_pair_reports_equal_grid_reports(spark):
     same(backtest.residuals_from_pairs(pairs), grid_res)
     tail = backtest.recent_forecasts(backtest.backtest_rows(prices, last_hours=100), 100)
     same(tail, backtest.recent_forecasts(rows, 100))
+
+
+@pytest.mark.parametrize("block_hours", [168, 200, backtest.LAG_BLOCK_HOURS])
+def test_lag_sums_equal_pairs(spark, block_hours):
+    """Small blocks put many block borders inside the lags; compare with the joined pairs."""
+    pts = [(h, None if h % 29 == 0 else float((h * 7) % 19)) for h in range(900) if h % 101 not in (3, 4)]
+    prices = stored(spark, {"A": pts, "B": [(h, float(h % 24)) for h in range(2, 400)]})
+    lags = [24, 48, 168]
+    sums = {(r["zone"], r["lag"]): r for r in backtest.lag_error_sums(prices, lags, block_hours=block_hours).collect()}
+    e = F.col("y") - F.col("yhat")
+    pairs = backtest.scored_pairs(prices, lags).groupBy("zone", "lag").agg(
+        F.count(e).alias("n"), F.sum(F.abs(e)).alias("a"), F.sum(e * e).alias("q")
+    )
+    for r in pairs.collect():
+        got = sums[(r["zone"], r["lag"])]
+        assert got["n_scored"] == r["n"]
+        assert got["sum_abs"] == pytest.approx(r["a"] or 0.0) and got["sum_sq"] == pytest.approx(r["q"] or 0.0)
