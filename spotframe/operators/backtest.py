@@ -231,14 +231,22 @@ def hourly_errors(rows: DataFrame) -> DataFrame:
 # Grid hours per block when scoring many lags at once (about a year).
 LAG_BLOCK_HOURS = 24 * 7 * 52
 
-_LAG_SUMS_SCHEMA = "zone string, lag int, n_scored long, sum_abs double, sum_sq double"
+_LAG_SUMS_SCHEMA = "zone string, lag int, part int, n_scored long, sum_abs double, sum_sq double"
 
 
 def lag_error_sums(
-    prices: DataFrame, lags: Sequence[int] = LAG_GRID, value: str = "nok_per_kwh", block_hours: int = LAG_BLOCK_HOURS
+    prices: DataFrame,
+    lags: Sequence[int] = LAG_GRID,
+    value: str = "nok_per_kwh",
+    block_hours: int = LAG_BLOCK_HOURS,
+    by: str = "zone",
 ) -> DataFrame:
     """Per zone and lag: scored hours and the sums of |e| and e^2, for many lags in one pass.
 
+    ``by`` splits the sums further: ``"zone"`` (one row per zone and lag),
+    ``"fold"`` (per forecast day) or ``"hour"`` (per UTC hour of day), in
+    column ``part``.
+
     Each zone's grid is cut into blocks of ``block_hours`` hours; a block also
     receives the ``max(lags)`` hours before it, so every forecast it needs is
     at hand.  One shuffle brings each block's prices together, and a
@@ -250,7 +258,11 @@ def lag_error_sums(
     reach = max(lags)
     if block_hours < reach:
         raise ValueError("block_hours must be at least the largest lag")
-    pts = on_grid(prices, series_bounds(prices), value).select("zone", "k", "n_hours", F.col(value).alias("p"))
+    if by not in ("zone", "fold", "hour"):
+        raise ValueError(f"unknown split {by!r}")
+    pts = on_grid(prices, series_bounds(prices), value).select(
+        "zone", "k", "n_hours", F.hour("t0").alias("h0"), F.col(value).alias("p")
+    )
     block = F.floor(F.col("k") / block_hours)
     carried = (F.col("k") % block_hours) >= block_hours - reach
     spread = pts.withColumn(
@@ -261,6 +273,7 @@ def lag_error_sums(
         zone = pdf["zone"].iat[0]
         blk = int(pdf["_blk"].iat[0])
         n_hours = int(pdf["n_hours"].iat[0])
+        h0 = int(pdf["h0"].iat[0])
         lo = blk * block_hours - reach
         size = block_hours + reach
         idx = pdf["k"].to_numpy(dtype=np.int64) - lo
@@ -270,18 +283,32 @@ def lag_error_sums(
         price[idx] = pd.to_numeric(pdf["p"], errors="coerce").to_numpy(dtype=float)
         home = np.arange(reach, size)
         k = home + lo
-        out = []
+        frames = []
         for lag in lags:
             folds = (n_hours - lag) // 24 if n_hours >= lag + 24 else 0
             in_range = (k >= lag) & (k < lag + 24 * folds)
             both = in_range & present[home] & present[home - lag]
             e = price[home][both] - price[home - lag][both]
-            e = e[~np.isnan(e)]
-            out.append((zone, lag, int(e.size), float(np.abs(e).sum()), float((e * e).sum())))
-        return pd.DataFrame(out, columns=["zone", "lag", "n_scored", "sum_abs", "sum_sq"])
+            kk = k[both]
+            keep = ~np.isnan(e)
+            e, kk = e[keep], kk[keep]
+            if by == "zone":
+                part = np.full(e.size, -1, dtype=np.int64)
+            elif by == "fold":
+                part = (kk - lag) // 24
+            else:
+                part = (h0 + kk) % 24
+            frames.append(
+                pd.DataFrame({"part": part, "n_scored": 1, "sum_abs": np.abs(e), "sum_sq": e * e})
+                .groupby("part", as_index=False)
+                .sum()
+                .assign(zone=zone, lag=lag)
+            )
+        out = pd.concat(frames, ignore_index=True)[["zone", "lag", "part", "n_scored", "sum_abs", "sum_sq"]]
+        return out.astype({"lag": "int32", "part": "int32", "n_scored": "int64"})
 
     sums = spread.groupBy("zone", "_blk").applyInPandas(score, _LAG_SUMS_SCHEMA)
-    return sums.groupBy("zone", "lag").agg(
+    return sums.groupBy("zone", "lag", "part").agg(
         F.sum("n_scored").alias("n_scored"), F.sum("sum_abs").alias("sum_abs"), F.sum("sum_sq").alias("sum_sq")
     )
 
@@ -294,7 +321,7 @@ def lag_comparison(prices: DataFrame, lags: Sequence[int] = LAG_GRID, value: str
     grid is generated for any lag.
     """
     plan = fold_plan(prices, lags).where(F.col("n_folds") >= 1)
-    sums = lag_error_sums(prices, lags, value)
+    sums = lag_error_sums(prices, lags, value).drop("part")
     n = F.col("n_scored")
     errors = plan.withColumn("lag", F.col("lag").cast("int")).join(sums, ["zone", "lag"], "left").select(
         "zone",
@@ -347,10 +374,53 @@ def _pair_errors(pairs: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def report_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``backtest_report`` from the fold plan and scored pairs, without a grid."""
+def _errors_from_sums(sums: DataFrame, *group: str) -> DataFrame:
+    n = F.col("n_scored")
+    return sums.select(
+        *group,
+        "n_scored",
+        F.when(n > 0, F.col("sum_abs") / n).alias("mae"),
+        F.when(n > 0, F.sqrt(F.col("sum_sq") / n)).alias("rmse"),
+    )
+
+
+def backtest_summary(prices: DataFrame, lag: int = DEFAULT_LAG, value: str = "nok_per_kwh") -> DataFrame:
+    """``backtest_report`` from block error sums and the fold plan; no grid, no pair join."""
+    plan = fold_plan(prices, [lag])
+    errors = _errors_from_sums(lag_error_sums(prices, [lag], value), "zone")
+    return report_from_pairs(plan, errors, scored=True)
+
+
+def backtest_fold_summary(prices: DataFrame, lag: int = DEFAULT_LAG, value: str = "nok_per_kwh") -> DataFrame:
+    """``fold_errors`` from block error sums and the fold plan."""
+    sums = lag_error_sums(prices, [lag], value, by="fold").withColumnRenamed("part", "fold")
+    return fold_errors_from_pairs(fold_plan(prices, [lag]), _errors_from_sums(sums, "zone", "fold"), scored=True)
+
+
+def backtest_hour_summary(prices: DataFrame, lag: int = DEFAULT_LAG, value: str = "nok_per_kwh") -> DataFrame:
+    """``hourly_errors`` from block error sums and the fold plan."""
+    sums = lag_error_sums(prices, [lag], value, by="hour").withColumnRenamed("part", "hour")
+    plan = fold_plan(prices, [lag])
+    hours = plan.where(F.col("n_folds") >= 1).select(
+        "zone", "n_folds", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    )
+    errors = _errors_from_sums(sums, "zone", "hour")
+    return hours.join(errors, ["zone", "hour"], "left").select(
+        "zone",
+        F.col("hour").cast("int").alias("hour"),
+        F.col("n_folds").cast("long").alias("n_hours"),
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        "mae",
+    )
+
+
+def report_from_pairs(plan: DataFrame, pairs: DataFrame, scored: bool = False) -> DataFrame:
+    """``backtest_report`` from the fold plan and scored pairs, without a grid.
+
+    With ``scored`` the second frame already holds per-zone errors.
+    """
     zones = plan.where(F.col("n_folds") >= 1)
-    errors = _pair_errors(pairs, "zone")
+    errors = pairs if scored else _pair_errors(pairs, "zone")
     first = add_hours("t0", F.col("lag"))
     last = add_hours("t0", F.col("lag") + F.col("n_folds") * 24 - 1)
     return zones.join(errors, "zone", "left").select(
@@ -365,12 +435,15 @@ def report_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def fold_errors_from_pairs(plan: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``fold_errors`` with one row per zone and fold, folds without scores included."""
+def fold_errors_from_pairs(plan: DataFrame, pairs: DataFrame, scored: bool = False) -> DataFrame:
+    """``fold_errors`` with one row per zone and fold, folds without scores included.
+
+    With ``scored`` the second frame already holds per-fold errors.
+    """
     folds = plan.where(F.col("n_folds") >= 1).select(
         "zone", "t0", "lag", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_folds") - 1)).alias("fold")
     )
-    errors = _pair_errors(pairs, "zone", "fold")
+    errors = pairs if scored else _pair_errors(pairs, "zone", "fold")
     return folds.withColumn("fold", F.col("fold").cast("int")).join(errors, ["zone", "fold"], "left").select(
         "zone",
         "fold",

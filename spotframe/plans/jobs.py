@@ -189,8 +189,7 @@ def walk_forward_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prices = _prices(spark, tables_dir)
-    return backtest.report_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
+    return backtest.backtest_summary(_prices(spark, tables_dir))
 
 
 def forecast_residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,13 +207,11 @@ def recent_forecasts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backtest_fold_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prices = _prices(spark, tables_dir)
-    return backtest.fold_errors_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
+    return backtest.backtest_fold_summary(_prices(spark, tables_dir))
 
 
 def backtest_hourly_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prices = _prices(spark, tables_dir)
-    return backtest.hourly_errors_from_pairs(backtest.fold_plan(prices), backtest.scored_pairs(prices))
+    return backtest.backtest_hour_summary(_prices(spark, tables_dir))
 
 
 def backtest_lag_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,6 +136,9 @@ def test_pair_reports_equal_grid_reports(spark):
     same(backtest.report_from_pairs(plan, pairs), backtest.backtest_report(rows))
     same(backtest.fold_errors_from_pairs(plan, pairs), backtest.fold_errors(rows))
     same(backtest.hourly_errors_from_pairs(plan, pairs), backtest.hourly_errors(rows))
+    same(backtest.backtest_summary(prices), backtest.backtest_report(rows))
+    same(backtest.backtest_fold_summary(prices), backtest.fold_errors(rows))
+    same(backtest.backtest_hour_summary(prices), backtest.hourly_errors(rows))
     grid_res = backtest.forecast_residuals(rows).where(F.col("residual").isNotNull())
     same(backtest.residuals_from_pairs(pairs), grid_res)
     tail = backtest.recent_forecasts(backtest.backtest_rows(prices, last_hours=100), 100)
@@ -148,7 +151,9 @@ def test_lag_sums_equal_pairs(spark, block_hours):
     pts = [(h, None if h % 29 == 0 else float((h * 7) % 19)) for h in range(900) if h % 101 not in (3, 4)]
     prices = stored(spark, {"A": pts, "B": [(h, float(h % 24)) for h in range(2, 400)]})
     lags = [24, 48, 168]
-    sums = {(r["zone"], r["lag"]): r for r in backtest.lag_error_sums(prices, lags, block_hours=block_hours).collect()}
+    sums = {
+        (r["zone"], r["lag"]): r for r in backtest.lag_error_sums(prices, lags, block_hours=block_hours).collect()
+    }
     e = F.col("y") - F.col("yhat")
     pairs = backtest.scored_pairs(prices, lags).groupBy("zone", "lag").agg(
         F.count(e).alias("n"), F.sum(F.abs(e)).alias("a"), F.sum(e * e).alias("q")
