@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left, insort
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -16,10 +19,11 @@ from spotframe.llm.rows import cut_lineage
 
 CACHED_WORDS = 400_000
 CACHED_WORD_CHARS = 64
+MARKS = ("", ".", ",")
 
 
 class WordEncoder:
-    """Token ids of whole texts for tokenizers whose tokens never span white space.
+    """Token ids of whole texts for lower-casing tokenizers whose tokens never span white space.
 
     Equal words always get equal ids, so each worker remembers the ids of the
     words it has met and only runs the tokenizer on new ones.
@@ -30,24 +34,63 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.letters = _Letters(self.tokenizer)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as consecutive little-endian 32-bit numbers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set().union(*split))
-        ids = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {word: np.array(e.ids, dtype="<u4").tobytes() for word, e in zip(new, ids)}
-        self.known.update(found)
+            # Words in use move over from the older half of the cache.
+            self.older, self.known = self.known, {}
+            new = set().union(*split)
+        stems = {word: _stem(word) for word in new if word not in self.older}
+        missing = [stem for stem in {stem for stem, _ in stems.values()} if stem not in self.known]
+        ids = self._tokenize([*missing, *MARKS])
+        known = ChainMap(ids, self.known)
+        self.known.update({word: known[stem] + ids[mark] for word, (stem, mark) in stems.items()})
+        self.known.update({word: self.older[word] for word in new if word not in stems})
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
-        for word in found:
+        for word in new:
             if len(word) > CACHED_WORD_CHARS:
                 del self.known[word]
 
+    def _tokenize(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word; those of plain letters go to the tokenizer's merges at once."""
+        model, letters = self.tokenizer.model, self.letters
+        ids: dict[str, bytes] = {}
+        rest = []
+        for word in words:
+            if word.isalpha() and word.islower() and is_normalized("NFC", word):
+                merged = model.tokenize("".join([letters[char] for char in word]))
+                ids[word] = pack(f"<{len(merged)}I", *[token.id for token in merged])
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
+        return ids
+
+
+class _Letters(dict):
+    """How the tokenizer spells a letter before merging."""
+
+    def __init__(self, tokenizer) -> None:
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = "".join(part for part, _ in self.split(letter))
+        return self[letter]
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """Split off a closing mark, which is a token of its own, and lower the case as the tokenizer does."""
+    mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalnum() else ""
+    stem = word[: len(word) - len(mark)]
+    return (stem.lower() if stem.isalpha() and stem.isascii() else stem), mark
+
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
