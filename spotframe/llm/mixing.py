@@ -169,7 +169,10 @@ def add_rates(judged: DataFrame, mixture: Mixture, key: str = "doc_id") -> DataF
     def rate(domains: pd.Series) -> pd.Series:
         return pd.Series(mixture.rates(np.stack(domains)) if len(domains) else [], dtype="float64")
 
-    rated = judged.withColumn("rate", rate.asNondeterministic()(F.col("domains")))
+    return _with_copies(judged.withColumn("rate", rate.asNondeterministic()(F.col("domains"))), key)
+
+
+def _with_copies(rated: DataFrame, key: str) -> DataFrame:
     draw = F.pmod(F.xxhash64(F.lit("copies"), key), F.lit(1 << 20)) / (1 << 20)
     return rated.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int"))
 
@@ -185,7 +188,15 @@ def mix_documents(
     model = fit_domains(docs, labels, domain, key, text)
     if model is None:
         return docs
-    judged = add_domains(docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text")), model, "_text")
-    mixture = fit_mixture(judged, model.domains, targets)
-    rated = add_rates(judged, mixture, "_key").where("copies > 0")
-    return rated.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
+    mixture = fit_mixture(add_domains(docs.select(text), model, text), model.domains, targets)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            domains = [shared.value.posteriors(set(TERM.findall(value))) for value in batch.fillna("")]
+            yield pd.Series(mixture.rates(np.stack(domains)) if domains else [], dtype="float64")
+
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
+    rated = _with_copies(rows.select("_row", "_key", rate.asNondeterministic()("_text").alias("rate")), "_key")
+    return rated.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

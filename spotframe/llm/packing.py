@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spotframe.llm.rows import cut_lineage
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 120_000
 CACHED_WORD_CHARS = 64
 MARKS = ("", ".", ",")
 
