@@ -56,12 +56,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            views = []
             for conv, part, rows in zip(batch["conv_id"], batch["part"], batch["turns"]):
                 said = [(row["role"], row["text"]) for row in rows]
                 speakers = sorted({role for role, _ in said} - {SYSTEM})
-                views = [(conv, part, speaker, len(said), *render_as(said, speaker)) for speaker in speakers]
-                if views:
-                    yield pd.DataFrame(views, columns=["conv_id", "part", "speaker", "n_turns", "text", "trained"])
+                views += [(conv, part, speaker, len(said), *render_as(said, speaker)) for speaker in speakers]
+            if views:
+                yield pd.DataFrame(views, columns=["conv_id", "part", "speaker", "n_turns", "text", "trained"])
 
     return dialogues.mapInPandas(
         render,
