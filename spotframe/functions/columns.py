@@ -89,3 +89,13 @@ def request_url(base: str, day: Column | str, zone: Column | str) -> Column:
         _col(zone),
         F.lit(".json"),
     )
+
+
+def json_array(body: Column, element: str) -> Column:
+    """The elements of a text that is one JSON array and nothing else; NULL for any other text.
+
+    The text is parsed as the only element of an outer array, so anything
+    before or after it makes the whole unreadable.  ``element`` is a type name.
+    """
+    outer = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<array<{element}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(outer) == 1, outer[0])

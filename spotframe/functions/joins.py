@@ -21,10 +21,10 @@ def salted_join(
     """Join ``big`` to ``small`` on ``on``, spreading each key over ``buckets`` tasks.
 
     Used where the key is coarse (a zone) and one key may hold a large share
-    of ``big``.  Every big row draws a salt in ``[0, buckets)`` and the small
-    side is copied once per salt, so each big row meets exactly one copy of
-    its match whatever salt it drew (the result is exact even if a task is
-    retried and draws again).  When the small side is broadcast the salt
+    of ``big``.  Every big row gets a salt in ``[0, buckets)`` from a hash of
+    its columns and the small side is copied once per salt, so each big row
+    meets exactly one copy of its match.  A retried task gives each row the
+    same salt again.  When the small side is broadcast the salt
     only costs ``buckets`` copies of it; when it is not, a hot key's rows
     are shuffled to ``buckets`` different tasks instead of one.  ``how`` is
     ``inner`` or ``left`` (big on the left).
@@ -32,6 +32,6 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = list(on)
-    salted = big.withColumn("_salt", F.floor(F.rand() * buckets).cast("int"))
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)).cast("int"))
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted.join(copies, keys + ["_salt"], how).drop("_salt")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotframe.functions.columns import json_array
 from spotframe.schema import RAW_FIELDS
 
-_AS_MAPS = "array<map<string,string>>"
+_AS_MAP = "map<string,string>"
 
 
 def _has_fields(m: Column) -> Column:
@@ -33,21 +34,21 @@ def with_body_check(log: DataFrame) -> DataFrame:
     """
     ok = F.col("http_status") == 200
     body = F.col("body")
-    length = F.json_array_length(body)
-    records = F.when(ok & length.isNotNull(), F.from_json(body, _AS_MAPS))
+    records = F.when(ok, json_array(body, _AS_MAP))
     all_objects = F.forall(F.col("_records"), _has_fields)
     problem = (
         F.when(~F.coalesce(ok, F.lit(False)), F.lit(None))
         .when(body.isNull(), F.lit("empty response body"))
-        .when(length.isNull(), F.lit("body is not a JSON array"))
-        .when(F.col("_records").isNull(), F.lit("array element is not a JSON object"))
-        .when(~all_objects, F.lit("record lacks a required field"))
+        .when(all_objects, F.lit(None))
+        .when(F.col("_records").isNotNull(), F.lit("record lacks a required field"))
+        .when(json_array(body, "string").isNull(), F.lit("body is not a JSON array"))
+        .otherwise(F.lit("array element is not a JSON object"))
     )
     return (
         log.withColumn("_records", records)
         .withColumn("_body_problem", problem)
         .withColumn("_usable", F.coalesce(ok, F.lit(False)) & F.col("_body_problem").isNull())
-        .withColumn("_n_records", F.when(F.col("_usable"), length))
+        .withColumn("_n_records", F.when(F.col("_usable"), F.size("_records")))
     )
 
 

@@ -224,7 +224,7 @@ def clean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = clean.clean_prices(_table(spark, tables_dir, "raw_prices"))
     return out.select(
         "zone", "time_start", "time_end", "NOK_per_kWh", "EUR_per_kWh", "EXR", "batch_id", "seq"
-    )
+    ).orderBy("time_start", "zone")
 
 
 def cleaning_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,13 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotframe.functions import check_date_range, normalize_zones
 from spotframe.schema import PUBLIC_COLUMNS, PUBLIC_SCHEMA
 
 FORMATS = ("csv", "parquet")
 # Timestamps in CSV carry an explicit UTC offset, e.g. 2025-01-01 00:00:00+00:00.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
+# Writing and reading agree on these, so every text and instant comes back unchanged.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "multiLine": True,
+}
 
 
 def check_format(fmt: str) -> str:
@@ -50,8 +59,7 @@ def export_prices(
     if name == "csv":
         (
             rows.write.mode(mode)
-            .option("header", True)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+            .options(**CSV_OPTIONS)
             .csv(out)
         )
     else:
@@ -63,10 +71,9 @@ def read_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read an export back with the public column types."""
     name = check_format(fmt)
     if name == "csv":
-        return (
-            spark.read.schema(PUBLIC_SCHEMA)
-            .option("header", True)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-            .csv(path)
-        )
+        # Quoted empty fields are empty texts and bare ones NULL; a mark keeps them apart.
+        mark = "\0"
+        rows = spark.read.schema(PUBLIC_SCHEMA).options(**CSV_OPTIONS, emptyValue=mark).csv(path)
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({t: F.when(F.col(t) == mark, "").otherwise(F.col(t)) for t in texts})
     return spark.read.schema(PUBLIC_SCHEMA).parquet(path)

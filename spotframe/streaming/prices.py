@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
@@ -159,16 +158,18 @@ def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, change
     months are carried over unchanged.
     """
     starts = changed.groupBy("zone").agg(F.min("time_start").alias("_from"))
-    bounds = starts.agg(F.collect_list("zone").alias("zones"), F.min("_from").alias("first")).first()
-    zones = list(bounds["zones"] or [])
-    if not zones:
+    # Months are computed in Spark: a Python datetime would be in the driver's local zone.
+    first = F.min("_from")
+    bounds = starts.agg(
+        month_of(first).alias("first"), month_of(first - F.make_dt_interval(F.lit(LOOKBACK_DAYS))).alias("near")
+    ).first()
+    first_month, near_month = bounds["first"], bounds["near"]
+    if first_month is None:
         return
-    first_month = bounds["first"].strftime("%Y-%m")
-    near_month = (bounds["first"] - dt.timedelta(days=LOOKBACK_DAYS)).strftime("%Y-%m")
     series = (
         spark.read.schema(ranked_schema())
         .parquet(series_path)
-        .where(F.col("zone").isin(zones))
+        .join(starts.select("zone"), "zone", "left_semi")
         .select("zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh"), "month")
     )
     near = series.where(F.col("month") >= near_month).drop("month")
