@@ -25,6 +25,12 @@ SCAN_PRICES_SQL = f"SELECT {_PUBLIC} FROM spot_prices"
 
 QUERY_PRICES_SQL = f"SELECT {_PUBLIC} FROM spot_prices ORDER BY zone, time_start"
 
+RAW_PRICE_VIEW_SQL = """
+SELECT zone AS "Zone", time_start AS "Time (UTC)", nok_per_kwh AS "NOK/kWh", eur_per_kwh AS "EUR/kWh",
+       exr AS "EXR", source AS "Source"
+FROM spot_prices ORDER BY time_start DESC, zone
+"""
+
 PREVIEW_PRICES_SQL = f"""
 SELECT zone, strftime({_utc('time_start')}, '%Y-%m-%d %H:%M') AS time_start,
        printf('%.4f', nok_per_kwh) AS nok_per_kwh, printf('%.4f', eur_per_kwh) AS eur_per_kwh,
@@ -412,6 +418,7 @@ WHERE NOT EXISTS (SELECT 1 FROM done WHERE done.zone = m.zone AND done.day = m.d
 STATEMENTS = {
     "scan_prices": SCAN_PRICES_SQL,
     "query_prices": QUERY_PRICES_SQL,
+    "raw_price_view": RAW_PRICE_VIEW_SQL,
     "preview_prices": PREVIEW_PRICES_SQL,
     "dashboard_prices": DASHBOARD_PRICES_SQL,
     "default_window_prices": DEFAULT_WINDOW_PRICES_SQL,

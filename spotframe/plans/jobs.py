@@ -70,6 +70,11 @@ def dashboard_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select.dashboard_prices(_prices(spark, tables_dir), _table(spark, tables_dir, "zones"))
 
 
+def raw_price_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All prices under their display names, newest first."""
+    return select.raw_price_view(_prices(spark, tables_dir))
+
+
 def default_window_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's opening selection: NO1-NO5 over the default window."""
     prices = _prices(spark, tables_dir)
@@ -161,12 +166,12 @@ def price_box_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFram
 # Rolling statistics and anomalies.
 
 def rolling_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = rolling.rolling_stats(_prices(spark, tables_dir))
+    out = rolling.rolling_stats(_prices(spark, tables_dir).select("zone", "time_start", "nok_per_kwh"))
     return out.select("zone", "time_start", "nok_per_kwh", "n_valid", "rolling_mean", "rolling_std")
 
 
 def flag_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = rolling.flag_anomalies(_prices(spark, tables_dir))
+    out = rolling.flag_anomalies(_prices(spark, tables_dir).select("zone", "time_start", "nok_per_kwh"))
     return out.select("zone", "time_start", "nok_per_kwh", "z", "is_anomaly")
 
 
@@ -332,8 +337,7 @@ def stream_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = _stream_dirs(spark, "stream-anomaly")
     raw = table_stream(spark, tables_dir, "raw_prices")
     stream_prices.start_anomaly_stream(spark, raw, d["table"], d["side"], d["checkpoint"]).awaitTermination()
-    flags = spark.read.schema(stream_prices.FLAGS_SCHEMA).parquet(d["side"])
-    return flags.select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
+    return stream_prices.read_flags(spark, d["side"]).select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
 
 
 def stream_ingest_bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The stored price table: Parquet partitioned by the UTC month of time_start.
 
 One row per ``(zone, time_start)``.  Merges replace whole rows by key and
-rewrite only the month partitions a batch touches, using Spark's dynamic
-partition overwrite.  Writes are not atomic across partitions and assume a
-single writer per table.
+rewrite only the month partitions a batch touches.  The new months are first
+written whole to a pending folder inside the table, so the next merge can
+finish one that was stopped at any point.  Tables have a single writer, and
+readers may see some months of a running merge before others.
 """
 
 from __future__ import annotations
@@ -81,6 +82,56 @@ def _partitioned(df: DataFrame) -> DataFrame:
     )
 
 
+def replace_months(rows: DataFrame, path: str, schema: StructType) -> None:
+    """Replace the months that ``rows`` hold in the table at ``path``.
+
+    ``schema`` is the table's, with its month.  A stop before the pending copy
+    is complete leaves the table as it was; after that, ``finish_merge``
+    completes the replacement.
+    """
+    (
+        rows.withColumn(MONTH, month_of("time_start"))
+        .repartition(write_parallelism(rows.sparkSession), MONTH, "zone")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(MONTH)
+        .parquet(_pending(path))
+    )
+    finish_merge(rows.sparkSession, path, schema)
+
+
+def finish_merge(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Put the months of a complete pending copy in place; without one, do nothing.
+
+    Every merge calls this before it reads the table.
+    """
+    pending = _pending(path)
+    if not path_exists(spark, f"{pending}/_SUCCESS"):
+        return
+    (
+        spark.read.schema(schema).parquet(pending)
+        .sortWithinPartitions(MONTH, *KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+    # An empty copy without the mark of a complete one.
+    (
+        spark.createDataFrame([], schema)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .partitionBy(MONTH)
+        .parquet(pending)
+    )
+
+
+def _pending(path: str) -> str:
+    # Spark's readers skip folders whose name starts with an underscore.
+    return f"{path.rstrip('/')}/_pending"
+
+
 def write_store(df: DataFrame, path: str) -> None:
     """Replace the whole table with ``df`` (already in the table schema)."""
     (_partitioned(df).write.mode("overwrite").partitionBy(MONTH).parquet(path))
@@ -125,6 +176,7 @@ def upsert_prices(spark: SparkSession, path: str, batch: DataFrame, source: str
     of batch rows (inserts and replacements together).  The batch is checked
     first; a bad batch raises and leaves the table as it was.
     """
+    finish_merge(spark, path, STORE_FILE_SCHEMA)
     batch = conform_prices(batch, source).persist()
     try:
         n, months = check_batch(batch)
@@ -134,13 +186,7 @@ def upsert_prices(spark: SparkSession, path: str, batch: DataFrame, source: str
             return 0
         stored = read_store(spark, path, with_month=True).where(F.col(MONTH).isin(months))
         merged = append_rows(unmatched_rows(stored.drop(MONTH), batch), batch)
-        (
-            _partitioned(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(path)
-        )
+        replace_months(merged, path, STORE_FILE_SCHEMA)
         return n
     finally:
         batch.unpersist()
@@ -207,6 +253,7 @@ def _merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
     if not months:
         return
     schema = ranked_schema()
+    finish_merge(spark, path, schema)
     if path_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path).where(F.col(MONTH).isin(months)).drop(MONTH)
     else:
@@ -217,12 +264,4 @@ def _merge_ranked(spark: SparkSession, path: str, winners: DataFrame) -> None:
     values = [c for c in both.columns if c not in KEY]
     best = both.groupBy(*KEY).agg(F.max_by(F.struct(*values), order).alias("_w"))
     merged = best.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in values])
-    (
-        merged.withColumn(MONTH, month_of("time_start"))
-        .repartition(write_parallelism(spark), MONTH, "zone")
-        .sortWithinPartitions(MONTH, *KEY)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    replace_months(merged, path, schema)

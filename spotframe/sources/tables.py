@@ -18,33 +18,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large dataset arrives as many files and splits and is left alone; a
-    single unsplittable file (one Parquet row group) would otherwise keep
-    every per-row step of the first stage, such as parsing JSON bodies, in
-    one task.  Rows are hash-partitioned on ``by`` (all columns when empty):
-    deterministic on a retry like round-robin, but without the sort that
-    round-robin partitioning runs first.  Reading the split count plans the
-    scan but runs no job.
+#: Session setting: how many tasks to spread raw records and fetched payloads over before parsing.
+INPUT_TASKS = "spark.spotframe.inputTasks"
+
+
+def spread_input(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Spread rows over the tasks that ``spark.spotframe.inputTasks`` names; unset, leave them as read.
+
+    Set it for inputs in a few unsplittable files, whose rows would otherwise
+    all be parsed in a few tasks.  Rows are hash-partitioned on ``by``, so a
+    retried task gets the same rows.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    cols = [c for c in by if c in df.columns] or df.columns
-    return df.repartition(cores, *cols)
+    tasks = df.sparkSession.conf.get(INPUT_TASKS, None)
+    return df.repartition(int(tasks), *by) if tasks else df
 
 
 def write_parallelism(spark: SparkSession) -> int:
-    """Tasks for writes partitioned by folder columns: one per core of the cluster.
+    """Tasks for writes partitioned by folder columns: ``spark.sql.shuffle.partitions``.
 
-    Rows are hash-partitioned on the folder columns, so each output folder
-    still gets one file; an explicit count keeps adaptive execution from
-    merging a small write into a single task that creates every folder.
+    An explicit count keeps adaptive execution from merging a small write
+    into a single task that creates every folder.
     """
-    return max(spark.sparkContext.defaultParallelism, 1)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

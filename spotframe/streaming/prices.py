@@ -13,9 +13,12 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from spotframe.functions import month_of
 from spotframe.functions.joins import salted_join
 from spotframe.operators.clean import clean_prices, cleaning_rejects, with_validity
+from spotframe.operators.merge import append_rows, unmatched_rows
 from spotframe.operators.rolling import flag_anomalies
-from spotframe.sources.store import RANK, RANK_TYPE, conform_prices, merge_ranked, ranked_schema
-from spotframe.sources.tables import path_exists, spread_input, write_parallelism
+from spotframe.sources.store import (
+    RANK, RANK_TYPE, conform_prices, finish_merge, merge_ranked, ranked_schema, replace_months,
+)
+from spotframe.sources.tables import path_exists, spread_input
 
 
 def raw_rank() -> F.Column:
@@ -118,10 +121,8 @@ def start_latest_price_stream(
     return writer.start()
 
 
-# Rows before a changed time whose values a 168-row frame still reads.
+# Rows that a rolling frame spans: a price reaches its own row and the next FRAME - 1.
 FRAME = 168
-# Days before a change in which its frame context is looked for first.
-LOOKBACK_DAYS = 31
 
 FLAGS_SCHEMA = StructType(
     [
@@ -135,87 +136,59 @@ FLAGS_SCHEMA = StructType(
 )
 
 
-def _context_rows(series: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``FRAME - 1`` rows of each zone just before its ``_from`` time.
+def read_flags(spark: SparkSession, path: str) -> DataFrame:
+    """The flags kept at ``path``; none before the first record has arrived."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FLAGS_SCHEMA)
+    return spark.read.schema(FLAGS_SCHEMA).parquet(path)
+
 
-    A per-zone top-k by time, which Spark limits inside each partition before
-    the shuffle, so no task gathers a zone's history.
+def _next_rows(rows: DataFrame, order: F.Column) -> DataFrame:
+    """The first ``FRAME - 1`` rows of each zone.
+
+    Spark limits the rows inside each partition before the shuffle, so no
+    task gathers a zone's history.
     """
-    before = salted_join(series, starts, ["zone"]).where(F.col("time_start") < F.col("_from"))
-    latest_first = Window.partitionBy("zone").orderBy(F.col("time_start").desc())
-    return before.withColumn("_r", F.row_number().over(latest_first)).where(F.col("_r") < FRAME).drop("_r")
+    rank = F.row_number().over(Window.partitionBy("zone").orderBy(order))
+    return rows.withColumn("_r", rank).where(F.col("_r") < FRAME).drop("_r")
 
 
 def refresh_flags(spark: SparkSession, series_path: str, flags_path: str, changed: DataFrame) -> None:
-    """Recompute anomaly flags from each changed zone's earliest changed time on.
-
-    ``changed`` holds the merged records of a micro-batch.  Rows of a zone
-    from its earliest changed time onward get new flags, computed with the
-    ``FRAME - 1`` rows before that time as context.  The context is looked
-    for in the months from ``LOOKBACK_DAYS`` before the change; only zones
-    with too few rows there read their older months.  Flags of the months
-    from the earliest change on are rewritten; other zones' rows in those
-    months are carried over unchanged.
+    """Recompute the anomaly flags that the changed records can reach.
+
+    ``changed`` holds the merged records of a micro-batch.  In each of their
+    zones, the rows from the first to the last change and the ``FRAME - 1``
+    rows after them get new flags, computed with as many rows before them as
+    context.  Only the months of these rows are rewritten.
     """
-    starts = changed.groupBy("zone").agg(F.min("time_start").alias("_from"))
-    # Months are computed in Spark: a Python datetime would be in the driver's local zone.
-    first = F.min("_from")
-    bounds = starts.agg(
-        month_of(first).alias("first"), month_of(first - F.make_dt_interval(F.lit(LOOKBACK_DAYS))).alias("near")
-    ).first()
-    first_month, near_month = bounds["first"], bounds["near"]
-    if first_month is None:
+    if not path_exists(spark, series_path):
         return
-    series = (
-        spark.read.schema(ranked_schema())
-        .parquet(series_path)
-        .join(starts.select("zone"), "zone", "left_semi")
-        .select("zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh"), "month")
+    finish_merge(spark, flags_path, FLAGS_SCHEMA)
+    spans = changed.groupBy("zone").agg(F.min("time_start").alias("_first"), F.max("time_start").alias("_last"))
+    series = spark.read.schema(ranked_schema()).parquet(series_path).select(
+        "zone", "time_start", F.col("nok_per_kwh").alias("NOK_per_kWh")
+    )
+    rows = salted_join(series, spans, ["zone"])
+    time = F.col("time_start")
+    near = (
+        rows.where(time.between(F.col("_first"), F.col("_last")))
+        .unionByName(_next_rows(rows.where(time < F.col("_first")), time.desc()))
+        .unionByName(_next_rows(rows.where(time > F.col("_last")), time.asc()))
+    )
+    fresh = (
+        flag_anomalies(near, "NOK_per_kWh")
+        .where(time >= F.col("_first"))
+        .select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
+        .persist()
     )
-    near = series.where(F.col("month") >= near_month).drop("month")
-    context = _context_rows(near, starts).persist()
     try:
-        found = context.groupBy("zone").count()
-        short = [
-            r[0]
-            for r in salted_join(starts, found, ["zone"], "left").where(
-                F.coalesce(F.col("count"), F.lit(0)) < FRAME - 1
-            ).select("zone").collect()
-        ]
-        if short:
-            far = series.where(F.col("zone").isin(short)).drop("month")
-            context = context.where(~F.col("zone").isin(short)).unionByName(
-                _context_rows(far, starts.where(F.col("zone").isin(short)))
-            )
-        recent = salted_join(near, starts, ["zone"]).where(F.col("time_start") >= F.col("_from"))
-        # Every row carries its zone's _from through the flag computation.
-        fresh = (
-            flag_anomalies(recent.unionByName(context), "NOK_per_kWh")
-            .where(F.col("time_start") >= F.col("_from"))
-            .select("zone", "time_start", "NOK_per_kWh", "z", "is_anomaly")
-        )
-        if path_exists(spark, flags_path):
-            old = (
-                spark.read.schema(FLAGS_SCHEMA)
-                .parquet(flags_path)
-                .where(F.col("month") >= first_month)
-                .drop("month")
-                .transform(lambda df: salted_join(df, starts, ["zone"], "left"))
-                .where(F.col("_from").isNull() | (F.col("time_start") < F.col("_from")))
-                .drop("_from")
-            )
-            fresh = old.unionByName(fresh)
-        (
-            fresh.withColumn("month", month_of("time_start"))
-            .repartition(write_parallelism(spark), "month", "zone")
-            .sortWithinPartitions("month", "zone", "time_start")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(flags_path)
-        )
+        # Bounded by the time span of the changes; computed in Spark, so in UTC.
+        months = [row[0] for row in fresh.select(month_of("time_start")).distinct().collect()]
+        if months:
+            old = read_flags(spark, flags_path).where(F.col("month").isin(months)).drop("month")
+            replace_months(append_rows(unmatched_rows(old, fresh), fresh), flags_path, FLAGS_SCHEMA)
     finally:
-        context.unpersist()
+        fresh.unpersist()
 
 
 def start_anomaly_stream(
@@ -229,8 +202,8 @@ def start_anomaly_stream(
     """Keep rolling anomaly flags current over the cleaned, revision-aware series.
 
     Each micro-batch is cleaned and merged into the series table (the best
-    record per zone and instant so far), then flags are recomputed from the
-    earliest changed time of each affected zone.
+    record per zone and instant so far), then the flags within reach of its
+    changes are recomputed.
     """
 
     def update(batch: DataFrame, epoch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Cleaning raw records, payload parsing, and merging into the stored table."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +152,21 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     assert sorted(r[0] for r in rows.where("nok_per_kwh > 1").select("time_start").collect()) == [at(24), at(25)]
 
 
+def test_next_merge_finishes_one_that_was_stopped(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "store")
+    store.upsert_prices(spark, path, series(spark, [1.0] * (24 * 40)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "finish_merge", lambda *_: None)
+        store.upsert_prices(spark, path, series(spark, [7.0, 8.0], start=24))
+    # The stop came after the old month was removed and before the new one was in place.
+    shutil.rmtree(os.path.join(path, "month=2025-01"))
+    assert scan_prices(spark, path).count() < 24 * 40
+    store.upsert_prices(spark, path, series(spark, [9.0], start=24 * 35))
+    rows = scan_prices(spark, path)
+    assert rows.count() == 24 * 40
+    assert sorted(r[0] for r in rows.where("nok_per_kwh > 1").select("nok_per_kwh").collect()) == [7.0, 8.0, 9.0]
+
+
 def test_fresh_store_reads_empty(spark, tmp_path):
     df = scan_prices(spark, str(tmp_path / "never"))
     assert df.count() == 0 and df.columns == list(select.PUBLIC_COLUMNS)

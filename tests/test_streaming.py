@@ -118,7 +118,7 @@ def test_bronze_stream_matches_batch_ingest(spark, small_tables_dir, work):
 
 
 def test_flag_refresh_reaches_back_for_context(spark, work):
-    """A sparse zone's frame context lies far beyond the lookback window."""
+    """A sparse zone's frame context lies years back, and months out of a change's reach stay as they are."""
     from spotframe.sources.store import RANK, RANK_TYPE, merge_ranked
     from tests.fixtures import stored
 
@@ -130,11 +130,17 @@ def test_flag_refresh_reaches_back_for_context(spark, work):
     merge_ranked(spark, series, base.withColumn(RANK, rank0.cast(RANK_TYPE)))
     stream_prices.refresh_flags(spark, series, flags, base.select("zone", "time_start"))
 
+    def files():
+        return {(os.path.basename(d), f) for d, _, names in os.walk(flags) for f in names if "month=" in d}
+
+    before = files()
     late = stored(spark, {"A": [(1400, 500.0)], "B": [(240 * 249, 900.0)]})
     rank1 = F.struct(F.col("time_start").alias("r1"), F.lit(2).cast("long").alias("r2"), F.lit(0).alias("r3"))
     merge_ranked(spark, series, late.withColumn(RANK, rank1.cast(RANK_TYPE)))
     stream_prices.refresh_flags(spark, series, flags, late.select("zone", "time_start"))
 
+    changed = {month for month, _ in before ^ files()}
+    assert len(changed) <= 3 < len({month for month, _ in before})
     full = base.join(late.select("zone", "time_start"), ["zone", "time_start"], "left_anti").unionByName(late)
     expected = flag_anomalies(full.withColumnRenamed("nok_per_kwh", "NOK_per_kWh"), "NOK_per_kWh").select(
         "zone", "time_start", "NOK_per_kWh", "z", "is_anomaly"
