@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotframe.sources.tables import path_exists
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they appear in ``folder``.
 
     A table may be a single ``<name>.parquet`` file among other tables, or a
-    folder of part files named ``<name>``; new files are picked up as they
+    folder of part files named ``<name>.parquet`` or ``<name>``; new files are picked up as they
     land.  The schema is read once from the files present.
     """
     single = os.path.join(folder, f"{name}.parquet")
@@ -21,7 +23,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if _is_file(spark, single):
         schema = spark.read.parquet(single).schema
         return reader.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    path = os.path.join(folder, name)
+    path = single if path_exists(spark, single) else os.path.join(folder, name)
     schema = spark.read.parquet(path).schema
     return reader.schema(schema).parquet(path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spotframe.operators.clean import clean_prices
 from spotframe.operators.rolling import flag_anomalies
-from spotframe.plans import ingest
+from spotframe.plans import ingest, jobs
 from spotframe.sources import store
 from spotframe.sources.tables import read_table
 from spotframe.streaming import bronze as stream_bronze
@@ -98,6 +98,11 @@ def test_anomaly_stream_matches_batch(spark, small_tables_dir, work):
     assert_same_rows(got, expected.toPandas())
 
 
+def test_anomaly_stream_of_an_empty_table_has_no_flags(spark, small_tables_dir, work):
+    read_table(spark, small_tables_dir, "raw_prices").limit(0).write.parquet(str(work / "raw_prices.parquet"))
+    assert jobs.stream_anomaly_flags_job(spark, str(work)).count() == 0
+
+
 def test_bronze_stream_matches_batch_ingest(spark, small_tables_dir, work):
     log = read_table(spark, small_tables_dir, "fetch_log")
     stored = read_table(spark, small_tables_dir, "spot_prices")
