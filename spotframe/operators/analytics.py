@@ -7,7 +7,7 @@ each input partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -165,14 +165,45 @@ def weekly_heatmap(prices: DataFrame, zones=None, start=None, end=None) -> DataF
     return wide.orderBy("zone", order).select("zone", "day_of_week", *[str(h) for h in range(24)])
 
 
-def _quartiles(values, approx: bool):
-    qs = F.array(*[F.lit(q) for q in QUARTILES])
+# Width of the price ranges in which exact quartiles are looked up.
+PRICE_RANGE = 0.01
+
+
+def zone_quartiles(prices: DataFrame, approx: bool = False) -> DataFrame:
+    """The three quartiles of the non-NULL prices per zone, as the array ``_q``.
+
+    Exact ones are linearly interpolated.  Equal prices are counted first, and
+    ranks then add up within price ranges, so no task holds a zone's prices.
+    With ``approx`` they come from a bounded-memory sketch.
+    """
+    known = prices.where(F.col(PRICE).isNotNull())
     if approx:
-        return F.percentile_approx(values, qs, APPROX_ACCURACY)
-    # Exact, linearly interpolated.  Spark's percentile keeps a map of distinct
-    # value counts per group and merges partial maps, so memory follows the
-    # number of distinct prices in a zone rather than its row count.
-    return F.percentile(values, qs)
+        qs = F.array(*[F.lit(q) for q in QUARTILES])
+        return known.groupBy("zone").agg(F.percentile_approx(PRICE, qs, APPROX_ACCURACY).alias("_q"))
+    counts = known.groupBy("zone", PRICE).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("range", F.floor(F.col(PRICE) / PRICE_RANGE))
+    in_zone = Window.partitionBy("zone")
+    ranges = counts.groupBy("zone", "range").agg(F.sum("n").alias("_n")).select(
+        "zone",
+        "range",
+        (F.sum("_n").over(in_zone.orderBy("range")) - F.col("_n")).alias("before"),
+        F.sum("_n").over(in_zone).alias("total"),
+    )
+    ranked = counts.join(ranges, ["zone", "range"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(Window.partitionBy("zone", "range").orderBy(PRICE))
+    )
+
+    def price_at(rank: Column) -> Column:
+        """The price whose run of equal values holds the rank, counted from 0."""
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col(PRICE)))
+
+    def quartile(q: float) -> Column:
+        place = q * (F.col("total") - 1)
+        low, high = price_at(F.floor(place)), price_at(F.ceil(place))
+        part = F.max(place - F.floor(place))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    return ranked.groupBy("zone").agg(F.array(*map(quartile, QUARTILES)).alias("_q"))
 
 
 def describe_prices(prices: DataFrame, zones=None, start=None, end=None, approx: bool = False) -> DataFrame:
@@ -188,9 +219,8 @@ def describe_prices(prices: DataFrame, zones=None, start=None, end=None, approx:
         F.avg(PRICE).alias("Mean"),
         F.stddev_samp(PRICE).alias("Std"),
         F.min(PRICE).alias("Min"),
-        _quartiles(F.col(PRICE), approx).alias("_q"),
         F.max(PRICE).alias("Max"),
-    )
+    ).join(zone_quartiles(sel, approx), "zone", "left")
     figures = {
         "Mean": F.col("Mean"),
         "Std": F.col("Std"),
@@ -226,7 +256,7 @@ def price_box_stats(prices: DataFrame, zones=None, start=None, end=None, approx:
     outside.  The fence table has one row per zone and is joined with a salt.
     """
     sel = select_prices(prices, zones, start, end).where(F.col(PRICE).isNotNull()).select("zone", PRICE)
-    quart = sel.groupBy("zone").agg(_quartiles(F.col(PRICE), approx).alias("_q")).select(
+    quart = zone_quartiles(sel, approx).select(
         "zone",
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),

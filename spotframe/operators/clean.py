@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -60,18 +60,11 @@ def _order_columns(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Colu
     return cols
 
 
-def clean_prices(raw: DataFrame, order: Sequence[tuple[str, str]] = RAW_ORDER) -> DataFrame:
-    """Valid raw records, one per ``(zone, time_start)`` instant.
-
-    Times become UTC instants; NaN prices count as missing and a NaN EXR
-    becomes NULL.  Among valid records of a key the winner is the largest by
-    ``order`` (columns absent from the frame are skipped).  Every other column
-    passes through with the winner's values.  Cleaning the output again
-    changes nothing.
-    """
-    checked = with_validity(raw)
-    valid = (
-        checked.where(F.col("_reason").isNull())
+def valid_records(raw: DataFrame) -> DataFrame:
+    """Every valid raw record, with times as UTC instants and a NaN EXR as NULL."""
+    return (
+        with_validity(raw)
+        .where(F.col("_reason").isNull())
         .withColumns(
             {
                 "time_start": F.col("_ts"),
@@ -83,11 +76,50 @@ def clean_prices(raw: DataFrame, order: Sequence[tuple[str, str]] = RAW_ORDER) -
         )
         .drop("_ts", "_te", "_reason")
     )
+
+
+def clean_prices(raw: DataFrame, order: Sequence[tuple[str, str]] = RAW_ORDER) -> DataFrame:
+    """Valid raw records, one per ``(zone, time_start)`` instant.
+
+    Times become UTC instants; NaN prices count as missing and a NaN EXR
+    becomes NULL.  Among valid records of a key the winner is the largest by
+    ``order`` (columns absent from the frame are skipped).  Every other column
+    passes through with the winner's values.  Cleaning the output again
+    changes nothing.
+    """
+    valid = valid_records(raw)
     keys = ["zone", "time_start"] if "zone" in valid.columns else ["time_start"]
     winners = keep_latest(valid, keys, _order_columns(valid, order))
     return winners.select(*[c for c in valid.columns])
 
 
+def price_history(raw: DataFrame) -> DataFrame:
+    """Every version of each price, with the period in which it was the latest known.
+
+    A version begins with the first record of a ``(zone, time_start)`` and with
+    each later one whose end, prices or rate differ from the record before.
+    ``known_to`` is the start of the next version, NULL for the current one.
+    Of records received at the same instant, the one that ``clean_prices``
+    would keep counts.
+    """
+    values = ["time_end", "NOK_per_kWh", "EUR_per_kWh", "EXR"]
+    valid = valid_records(raw).select("zone", "time_start", "received_at", *values, "batch_id", "seq")
+    received = keep_latest(valid, ["zone", "time_start", "received_at"], _order_columns(valid, RAW_ORDER[1:]))
+    per_price = Window.partitionBy("zone", "time_start").orderBy("received_at")
+    versions = (
+        received.withColumn("_now", F.struct(*values))
+        .withColumn("_before", F.lag("_now").over(per_price))
+        .where(~F.col("_now").eqNullSafe(F.col("_before")))
+    )
+    return versions.select(
+        "zone",
+        "time_start",
+        *values,
+        F.col("received_at").alias("known_from"),
+        F.lead("received_at").over(per_price).alias("known_to"),
+    )
+
+
 def cleaning_rejects(raw: DataFrame) -> DataFrame:
     """Invalid raw records with the reason cleaning drops them.
 

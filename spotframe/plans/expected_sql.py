@@ -414,8 +414,67 @@ FROM m LEFT JOIN tries t USING (zone, day)
 WHERE NOT EXISTS (SELECT 1 FROM done WHERE done.zone = m.zone AND done.day = m.day)
 """
 
+_LOCAL_DAY = "CAST(timezone(z.tz, p.time_start) AS DATE)"
+
+ZONE_ACTIVITY_CHECK_SQL = f"""
+WITH p AS (SELECT 'spot_prices' AS stored_in, zone, time_start, source FROM spot_prices
+           UNION ALL SELECT 'imported_prices', zone, time_start, source FROM imported_prices),
+d AS (SELECT p.*, {_LOCAL_DAY} AS local_day, z.zone AS listed, z.active_from, z.active_to
+      FROM p LEFT JOIN zones z ON z.zone = p.zone)
+SELECT stored_in, zone, time_start, local_day, source,
+       CASE WHEN listed IS NULL THEN 'unknown_zone' WHEN local_day < active_from THEN 'before_start'
+            ELSE 'after_end' END AS reason
+FROM d WHERE listed IS NULL OR local_day < active_from OR local_day > active_to
+"""
+
+# Every hour of every published day, kept where no stored row starts within it.
+BACKFILL_PLAN_SQL = f"""
+WITH {_ELEMENTS},
+r AS (SELECT (SELECT min(CAST({_utc('time_start')} AS DATE)) FROM spot_prices) AS lo,
+             (SELECT max(day) FROM fetch_log) AS hi),
+h AS (SELECT zone, tz, active_from, active_to, lo, hi,
+             unnest(generate_series(CAST(lo AS TIMESTAMP) - INTERVAL 1 DAY, CAST(hi AS TIMESTAMP) + INTERVAL 2 DAY,
+                                    INTERVAL 1 HOUR)) AS utc_hour
+      FROM zones CROSS JOIN r),
+hd AS (SELECT *, CAST(timezone(tz, timezone('UTC', utc_hour)) AS DATE) AS day FROM h),
+s AS (SELECT DISTINCT zone, date_trunc('hour', {_utc('time_start')}) AS utc_hour FROM spot_prices),
+m AS (SELECT hd.zone, hd.day, count(*) AS expected, count(*) - count(s.zone) AS missing
+      FROM hd LEFT JOIN s ON s.zone = hd.zone AND s.utc_hour = hd.utc_hour
+      WHERE day BETWEEN lo AND hi AND day >= active_from AND (active_to IS NULL OR day <= active_to)
+      GROUP BY hd.zone, hd.day),
+kept AS (SELECT DISTINCT zone, day FROM e WHERE request_id NOT IN (SELECT request_id FROM bad))
+SELECT m.zone, m.day, CAST(expected AS INTEGER) AS expected_hours, CAST(missing AS INTEGER) AS missing_hours,
+       CASE WHEN kept.zone IS NULL THEN 'fetch' ELSE 'replay' END AS action,
+       '{_BASE}/' || strftime(m.day, '%Y') || '/' || strftime(m.day, '%m-%d') || '_' || m.zone || '.json' AS url
+FROM m LEFT JOIN kept ON kept.zone = m.zone AND kept.day = m.day WHERE missing > 0
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH {_CLEAN_CHECKS},
+w AS (SELECT zone, ts, te, NOK_per_kWh AS nok, EUR_per_kWh AS eur, CASE WHEN isnan(EXR) THEN NULL ELSE EXR END AS exr,
+             received_at,
+             row_number() OVER (PARTITION BY zone, ts, received_at ORDER BY batch_id DESC, seq ASC) AS rn
+      FROM c WHERE reason IS NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY zone, ts ORDER BY received_at) AS n FROM w WHERE rn = 1),
+v AS (SELECT a.* FROM k a LEFT JOIN k b ON b.zone = a.zone AND b.ts = a.ts AND b.n = a.n - 1
+      WHERE b.n IS NULL OR a.te <> b.te OR a.nok <> b.nok OR a.eur <> b.eur OR a.exr IS DISTINCT FROM b.exr)
+SELECT zone, ts AS time_start, te AS time_end, nok AS NOK_per_kWh, eur AS EUR_per_kWh, exr AS EXR,
+       received_at AS known_from, lead(received_at) OVER (PARTITION BY zone, ts ORDER BY received_at) AS known_to
+FROM v
+"""
+
+# The same backtest over one mean price per hour.
+BACKTEST_HOURLY_MEANS_SQL = (
+    f"WITH hourly AS ({HOURLY_FROM_QUARTER_HOURS_SQL}),"
+    + BACKTEST_REPORT_SQL.replace("WITH", "", 1).replace("spot_prices", "hourly")
+)
+
 # Query name -> statement.
 STATEMENTS = {
+    "zone_activity_check": ZONE_ACTIVITY_CHECK_SQL,
+    "backfill_plan": BACKFILL_PLAN_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "backtest_hourly_means": BACKTEST_HOURLY_MEANS_SQL,
     "scan_prices": SCAN_PRICES_SQL,
     "query_prices": QUERY_PRICES_SQL,
     "raw_price_view": RAW_PRICE_VIEW_SQL,

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotframe.operators import analytics, backtest, clean, grid, merge, payloads, requests, rolling, select
+from spotframe.operators import analytics, audit, backtest, clean, grid, merge, payloads, requests, rolling, select
 from spotframe.plans import ingest
 from spotframe.session import scratch_dir, use_utc
 from spotframe.sources import bronze, export, store
@@ -197,6 +197,11 @@ def backtest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.backtest_summary(_prices(spark, tables_dir))
 
 
+def backtest_hourly_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backtest report on hourly mean prices, so quarter-hour zones are scored on all their prices."""
+    return backtest.backtest_summary(analytics.hourly_prices(_prices(spark, tables_dir)))
+
+
 def forecast_residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.forecast_residuals(_backtest(spark, tables_dir))
 
@@ -232,6 +237,11 @@ def clean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy("time_start", "zone")
 
 
+def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each delivered price and when it was the latest known."""
+    return clean.price_history(_table(spark, tables_dir, "raw_prices"))
+
+
 def cleaning_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.cleaning_rejects(_table(spark, tables_dir, "raw_prices"))
 
@@ -307,6 +317,26 @@ def pending_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.pending_requests(zones, log, lo, hi)
 
 
+def zone_activity_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and imported prices of unlisted zones or outside their zone's active days."""
+    stored = [
+        _table(spark, tables_dir, name).select(F.lit(name).alias("stored_in"), "zone", "time_start", "source")
+        for name in ("spot_prices", "imported_prices")
+    ]
+    found = audit.inactive_prices(stored[0].unionByName(stored[1]), _table(spark, tables_dir, "zones"))
+    return found.select("stored_in", "zone", "time_start", "local_day", "source", "reason")
+
+
+def backfill_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local days with missing hours, from the first stored day to the last fetched one."""
+    prices, log = _prices(spark, tables_dir), _table(spark, tables_dir, "fetch_log")
+    first = prices.agg(F.min(F.to_date("time_start"))).first()[0]
+    last = _log_day_range(log)[1]
+    zones = _table(spark, tables_dir, "zones")
+    if first is None or last is None or first > last:
+        return audit.backfill_plan(prices, zones, log, "2000-01-01", "2000-01-01").limit(0)
+    return audit.backfill_plan(prices, zones, log, first, last)
+
 
 # Continuous jobs, run here until every present row has arrived.
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotframe.operators.select import select_prices
 from spotframe.schema import PUBLIC_COLUMNS, PUBLIC_SCHEMA
 
 
@@ -54,13 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
 
 
-def scan_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The stored price table's seven public columns.
+def scan_prices(spark: SparkSession, path: str, zones=None, start=None, end=None) -> DataFrame:
+    """The stored price table's seven public columns, for the given zones and UTC dates.
 
-    ``path`` is a Parquet file or a month-partitioned store folder.  A table
-    that was never written reads as an empty frame with the same columns and
-    types.  Only the public columns reach the Parquet reader.
+    ``path`` is a Parquet file or a month-partitioned store folder.  On a
+    store, ``start`` and ``end`` also leave out the folders of other months,
+    which a later filter on the result cannot do.  A table that was never
+    written reads as empty with the same columns and types.  Only the public
+    columns reach the Parquet reader.
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], PUBLIC_SCHEMA)
-    return spark.read.parquet(path).select(*PUBLIC_COLUMNS)
+    return select_prices(spark.read.parquet(path), zones, start, end).select(*PUBLIC_COLUMNS)

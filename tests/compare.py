@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("zones", "spot_prices", "raw_prices", "fetch_log")
+TABLES = ("zones", "spot_prices", "raw_prices", "fetch_log", "imported_prices")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from spotframe.operators import select
+from spotframe.operators import analytics, select
 from spotframe.plans import jobs
 from spotframe.sources import store
 from spotframe.sources.tables import read_table, scan_prices
@@ -65,3 +65,17 @@ def test_raw_scan_reads_only_needed_columns(spark, small_tables_dir):
     plan = _plan(cleaning_rejects(raw))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "received_at" not in schema
+
+
+def test_dated_scans_open_only_their_months(spark, tmp_path, small_tables_dir):
+    path = str(tmp_path / "dated")
+    store.write_store(read_table(spark, small_tables_dir, "spot_prices"), path)
+    dated = scan_prices(spark, path, start="2025-12-10", end="2025-12-12")
+    assert "month" not in dated.columns
+    assert re.search(r"PartitionFilters: \[[^\]]*month", _plan(dated))
+
+
+def test_exact_quartiles_never_gather_a_zone(spark, small_tables_dir):
+    prices = read_table(spark, small_tables_dir, "spot_prices")
+    for stats in (analytics.describe_prices(prices), analytics.price_box_stats(prices)):
+        assert "percentile" not in _plan(stats)
