@@ -122,7 +122,8 @@ def fit_mixture(
     gradient steps.  Every step is one aggregation over all documents, and the
     driver receives one number per domain and task.
     """
-    judged = cut_lineage(judged.select("n_tokens", "domains"))
+    # Equal posteriors have equal rates, so their documents count as one with all their tokens.
+    judged = cut_lineage(judged.groupBy("domains").agg(F.sum("n_tokens").alias("n_tokens")))
     size = len(domains)
 
     def gather(measure) -> np.ndarray:
