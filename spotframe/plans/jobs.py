@@ -1,8 +1,8 @@
 """Runnable jobs over a folder of price tables.
 
 Each function takes a Spark session and the folder holding ``zones``,
-``spot_prices``, ``raw_prices`` and ``fetch_log`` as Parquet, runs one
-analysis with its default parameters over the whole tables, and returns
+``spot_prices``, ``imported_prices``, ``raw_prices`` and ``fetch_log`` as
+Parquet, runs one analysis with its default parameters over the whole tables, and returns
 the result as a DataFrame.  Jobs that write (exports, merges, archives)
 write below the session's shared checkpoint folder and return what they
 wrote, read back.
