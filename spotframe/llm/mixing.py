@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spotframe.llm.rows import bounded_sample, cut_lineage
 
+LOG = logging.getLogger(__name__)
 
 TERM = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -94,40 +96,54 @@ class Mixture:
     """The gradient steps that lead from equal rates to the fitted ones.
 
     A document's rate depends only on its posteriors and on these steps, so
-    rates are never stored between rounds and cost no join.
+    rates are never stored between rounds and cost no join.  ``scale`` holds
+    each domain's step length, and a step comes with the momentum after it.
+    ``unmet`` gives the expected and the wanted tokens of each domain whose
+    target is missed.
     """
 
     start: float
-    steps: list[np.ndarray]
+    scale: np.ndarray
+    steps: list[tuple[np.ndarray, float]]
     expected: np.ndarray
+    unmet: dict[str, tuple[float, float]] = field(default_factory=dict)
 
-    def rates(self, domains: np.ndarray, ahead: bool = False) -> np.ndarray:
-        """Each document's rate, or the point from which the next gradient is taken."""
+    def rates(self, domains: np.ndarray) -> np.ndarray:
+        """Each document's rate."""
+        return self.walk(domains)[0]
+
+    def walk(self, domains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's rate, and the point from which the next gradient is taken."""
         rates = point = np.full(len(domains), self.start)
-        for n, step in enumerate(self.steps):
-            last, rates = rates, np.maximum(point - domains @ step, 0)
-            point = rates + n / (n + 3) * (rates - last)
-        return point if ahead else rates
+        lengths = domains @ self.scale
+        for step, momentum in self.steps:
+            last, rates = rates, np.maximum(point - lengths * (domains @ step), 0)
+            point = rates + momentum * (rates - last)
+        return rates, point
 
 
 def fit_mixture(
     judged: DataFrame, domains: Sequence[str], targets: Mapping[str, float], total_tokens: float | None = None,
-    max_steps: int = 40, tolerance: float = 1e-3,
+    tolerance: float = 1e-3, patience: int = 20,
 ) -> Mixture:
     """Nonnegative document rates whose expected tokens per domain come closest to the targets.
 
     ``judged`` has ``n_tokens`` and ``domains``; ``targets`` gives each domain's
     share of ``total_tokens`` (by default all tokens there are).  The squared
     misses, relative to the targets, are minimised by accelerated projected
-    gradient steps.  Every step is one aggregation over all documents, and the
-    driver receives one number per domain and task.
+    gradient steps, longer ones for documents of domains with few tokens.
+    Steps go on until every domain is within ``tolerance`` of all tokens, or
+    until ``patience`` steps have not lowered the squared misses by a
+    thousandth.  Targets missed even then are logged and listed in ``unmet``.
+    Every step is one aggregation over all documents, and the driver receives
+    a few numbers per domain.
     """
     # Equal posteriors have equal rates, so their documents count as one with all their tokens.
     judged = cut_lineage(judged.groupBy("domains").agg(F.sum("n_tokens").alias("n_tokens")))
     size = len(domains)
 
-    def gather(measure) -> np.ndarray:
-        """Sum ``measure(tokens, domains)`` over all documents."""
+    def gather(measure, *shape: int) -> np.ndarray:
+        """Sum the array ``measure(tokens, domains)`` over all documents."""
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = sum(measure(b["n_tokens"].to_numpy(float), np.stack(b["domains"])) for b in batches if len(b))
@@ -135,28 +151,53 @@ def fit_mixture(
                 yield pd.DataFrame({"place": range(total.size), "total": total.ravel()})
 
         rows = judged.mapInPandas(add, "place int, total double").groupBy("place").agg(F.sum("total").alias("total"))
-        sums = np.zeros(size * size)
+        sums = np.zeros(shape)
         for row in rows.collect():
-            sums[row["place"]] = row["total"]
+            sums.flat[row["place"]] = row["total"]
         return sums
 
-    overlap = gather(lambda tokens, shares: shares.T @ (shares * tokens[:, None])).reshape(size, size)
-    tokens = overlap.sum()
+    present = gather(lambda tokens, shares: tokens @ shares, size)
+    total = total_tokens or present.sum()
     wanted = np.array([targets.get(name, 0.0) for name in domains])
-    wanted = wanted / wanted.sum() * (total_tokens or tokens)
-    mixture = Mixture(wanted.sum() / tokens if tokens else 1.0, [], overlap.sum(axis=1))
-    if not tokens:
-        return mixture
+    wanted = wanted / (wanted.sum() or 1) * total
+    mixture = Mixture(1.0, np.zeros(size), [], present)
+    if present.any() and wanted.any():
+        _descend(mixture, gather, wanted, tolerance, patience)
+    for name, expected, target in zip(domains, mixture.expected, wanted):
+        if abs(expected - target) > tolerance * total:
+            mixture.unmet[name] = float(expected), float(target)
+    for name in targets.keys() - set(domains):
+        mixture.unmet[name] = 0.0, float(targets[name] / (sum(targets.values()) or 1) * total)
+    for name, (expected, target) in mixture.unmet.items():
+        LOG.warning("Domain %s gets %.0f expected tokens instead of %.0f", name, expected, target)
+    return mixture
+
+
+def _descend(mixture: Mixture, gather: Callable[..., np.ndarray], wanted: np.ndarray, tolerance: float, patience: int) -> None:
+    """Add steps to ``mixture`` until the wanted tokens are met or the misses stop falling."""
+    size, present = len(wanted), mixture.expected
+    mixture.start = wanted.sum() / present.sum()
     weights = 1 / np.maximum(wanted, 0.01 * wanted.sum())
+    scale = 1 / (weights * np.maximum(present, 1e-9 * present.sum()))
+    overlap = gather(lambda tokens, shares: shares.T @ (shares * (tokens * (shares @ scale))[:, None]), size, size)
     root = np.sqrt(weights)
-    length = 1 / np.linalg.eigvalsh(root[:, None] * overlap * root).max()
-    for _ in range(max_steps):
-        reached = gather(lambda tokens, shares: (tokens * mixture.rates(shares, ahead=True)) @ shares)[:size]
-        mixture.expected = reached
-        if np.abs(reached - wanted).max() <= tolerance * wanted.sum():
+    mixture.scale = scale / np.linalg.eigvalsh(root[:, None] * overlap * root).max()
+    misses: list[float] = []
+    best = speed = 0
+    while True:
+        reached, ahead = gather(lambda tokens, shares: np.stack([(tokens * r) @ shares for r in mixture.walk(shares)]), 2, size)
+        misses.append(float(weights @ (reached - wanted) ** 2))
+        met = np.abs(reached - wanted).max() <= tolerance * wanted.sum()
+        if met or misses[-1] <= misses[best]:
+            best, mixture.expected = len(misses) - 1, reached
+        if met or len(misses) > patience and min(misses[-patience:]) > 0.999 * min(misses[:-patience]):
             break
-        mixture.steps.append(length * weights * (reached - wanted))
-    return mixture
+        if len(misses) > 1 and misses[-1] > misses[-2]:
+            # The momentum has carried the rates too far, so the next step starts from the rates themselves.
+            mixture.steps[-1], ahead, speed = (mixture.steps[-1][0], 0.0), reached, 0
+        mixture.steps.append((weights * (ahead - wanted), speed / (speed + 3)))
+        speed += 1
+    del mixture.steps[best:]
 
 
 def add_rates(judged: DataFrame, mixture: Mixture, key: str = "doc_id") -> DataFrame:

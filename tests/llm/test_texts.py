@@ -125,6 +125,19 @@ def test_fitted_rates_meet_the_targets(spark):
     assert np.allclose(total / total.sum(), [0.4, 0.4, 0.2], atol=0.01) and min(r["rate"] for r in rows) >= 0
 
 
+@pytest.mark.parametrize("present", [(20, 40, 40), (5, 90, 5)])
+def test_targets_are_met_when_little_text_is_good(spark, present):
+    rows = [(n, np.eye(3)[k].tolist()) for k, n in enumerate(present)]
+    mixture = mixing.fit_mixture(spark.createDataFrame(rows, "n_tokens long, domains array<double>"), ["a", "b", "c"], {"a": 0.95, "b": 0.04, "c": 0.01})
+    assert np.allclose(np.array(present) * mixture.rates(np.eye(3)), [95, 4, 1], atol=0.2) and not mixture.unmet
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    rows = [(50, [0.6, 0.4]), (50, [0.3, 0.7])]
+    mixture = mixing.fit_mixture(spark.createDataFrame(rows, "n_tokens long, domains array<double>"), ["a", "b"], {"a": 0.9, "b": 0.1})
+    assert set(mixture.unmet) == {"a", "b"} and mixture.rates(np.array([[0.3, 0.7]]))[0] < 0.01
+
+
 def test_plan_fills_sequences_without_gap_or_overlap(spark):
     rng = np.random.default_rng(2)
     rows = [(i, int(n)) for i, n in enumerate([*rng.integers(1, 65, 500), *[64] * 90, *[33] * 50])]
