@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotframe.functions.joins import salted_join
+
 SYSTEM = "system"
 
 
@@ -38,29 +40,49 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     ``text`` and ``trained`` (spans of ``text`` with the speaker's own words).
 
     Dialogues longer than ``part_turns`` turn numbers come in consecutive
-    parts, so no task gathers an endless one.  A turn delivered twice counts
-    once; different texts with one turn number follow each other by role and
-    text.  Turns without a number come last, in a part -1 of their own.  A
-    null role is the speaker ``unknown`` and a null text is empty.  A part in
-    which only the system speaks has no speaker and gives no row.
+    parts, so no task gathers an endless one.  Every part is rendered for each
+    speaker of the whole dialogue, so a speaker's parts in order give the whole
+    dialogue.  A turn delivered twice counts once; different texts with one
+    turn number follow each other by role and text.  Turns without a number
+    end the last part, and further parts when there are more than
+    ``part_turns`` of them.  A null role is the speaker ``unknown`` and a null
+    text is empty.  A dialogue in which only the system speaks gives no row.
     """
-    known = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long").alias("part"),
+    # A struct also joins dialogues whose id is null.
+    said = turns.select(
+        F.struct("conv_id").alias("dialogue"),
+        F.floor(F.col("turn") / part_turns).cast("long").alias("part"),
         F.struct(
-            "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+            F.col("turn").isNull().alias("unnumbered"), "turn",
+            F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         ).alias("turn"),
-    ).distinct()
-    dialogues = known.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+    # Only dialogues that may not fit one part need to be looked at as a whole.
+    long = said.groupBy("dialogue").agg(
+        F.collect_set("turn.role").alias("speakers"),
+        F.min("part").alias("first"),
+        F.coalesce(F.max("part"), F.lit(0)).alias("last"),
+        F.ceil(F.count_if(F.col("part").isNull()) / part_turns).alias("ends"),
+    ).where("first < last or ends > 0")
+    ending = salted_join(said.where("part is null").drop("part"), long.select("dialogue", "last", "ends"), ["dialogue"])
+    part = F.col("last") + F.pmod(F.xxhash64("turn.role", "turn.text"), "ends")
+    placed = said.where("part is not null").unionByName(ending.select("dialogue", part.alias("part"), "turn"))
+    present = salted_join(placed.select("dialogue", "part").distinct(), long.select("dialogue", "speakers"), ["dialogue"])
+    listening = present.select("dialogue", "part", F.lit(None).cast(said.schema["turn"].dataType).alias("turn"), F.explode("speakers").alias("speaker"))
+    dialogues = (
+        placed.distinct().withColumn("speaker", F.col("turn.role")).unionByName(listening)
+        .groupBy("dialogue", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_set("speaker").alias("speakers"))
+        .select("dialogue.conv_id", "part", "turns", "speakers")
+    )
     kind = turns.schema["conv_id"].dataType.simpleString()
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             views = []
-            for conv, part, rows in zip(batch["conv_id"], batch["part"], batch["turns"]):
-                said = [(row["role"], row["text"]) for row in rows]
-                speakers = sorted({role for role, _ in said} - {SYSTEM})
-                views += [(conv, part, speaker, len(said), *render_as(said, speaker)) for speaker in speakers]
+            for conv, part, rows, speakers in zip(batch["conv_id"], batch["part"], batch["turns"], batch["speakers"]):
+                words = [(row["role"], row["text"]) for row in rows]
+                views += [(conv, part, who, len(words), *render_as(words, who)) for who in sorted({*speakers} - {SYSTEM})]
             if views:
                 yield pd.DataFrame(views, columns=["conv_id", "part", "speaker", "n_turns", "text", "trained"])
 

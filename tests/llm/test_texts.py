@@ -177,6 +177,23 @@ def test_dialogue_is_rendered_for_each_speaker(spark):
     assert [ann["text"][s["start"] : s["end"]] for s in ann["trained"]] == ["Hi<|end|>"]
 
 
+def test_parts_of_a_long_dialogue_give_the_whole_for_each_speaker(spark):
+    # Made-up dialogues: one with a silent part for each speaker and turns without a number, one without an id.
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 4, "bob", "Yes"), (1, 5, "bob", "No"), (1, 9, "system", "Stop")]
+    turns += [(1, None, "ann", str(n)) for n in range(5)] + [(None, 0, "ann", "a"), (None, 2, "bob", "b"), (None, None, "cat", "c")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.rotate_perspectives(table, part_turns=2).orderBy("part").collect()
+    for conv, speakers in ((1, ["ann", "bob"]), (None, ["ann", "bob", "cat"])):
+        assert sorted({r["speaker"] for r in rows if r["conv_id"] == conv}) == speakers
+        said = [(role, text) for c, n, role, text in turns if c == conv and n is not None]
+        ends = sorted((role, text) for c, n, role, text in turns if c == conv and n is None)
+        for speaker in speakers:
+            whole = "".join(r["text"] for r in rows if (r["conv_id"], r["speaker"]) == (conv, speaker))
+            start = chat.render_as(said, speaker)[0]
+            assert whole.startswith(start)
+            assert sorted(whole[len(start) :].split("<|end|>\n")) == sorted(chat.render_as(ends, speaker)[0].split("<|end|>\n"))
+
+
 def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(300, 8)).round(1)
