@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -72,9 +73,32 @@ class NgramBayes:
         return total
 
     def posteriors(self, texts: Sequence[str], temperature: float = 1.0) -> np.ndarray:
-        scaled = self.log_likelihoods(texts) / temperature
-        scaled = np.exp(scaled - scaled.max(axis=1, keepdims=True))
-        return scaled / scaled.sum(axis=1, keepdims=True)
+        return normalised(self.log_likelihoods(texts) / temperature)
+
+    @cached_property
+    def expected(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and deviation, by class, of the log probability of one of the class's own n-grams."""
+        logs = self.weights[:-1].astype(np.float64)
+        mean = (np.exp(logs) * logs).sum(axis=0)
+        return mean, np.sqrt((np.exp(logs) * (logs - mean) ** 2).sum(axis=0))
+
+    def typical(self, texts: Sequence[str], likelihoods: np.ndarray, margin: float = 2.5, deviations: float = 3.0) -> np.ndarray:
+        """Whether each text's n-grams are about as likely as those that its best class was learned from.
+
+        Their mean log probability may lie ``margin`` and ``deviations``
+        standard errors below the expected one, so short texts may stray more.
+        """
+        best = likelihoods.argmax(axis=1)
+        grams = np.array([max(len(text.lower()) + 3 - self.n, 1) for text in texts])
+        mean, deviation = self.expected
+        found = (likelihoods.max(axis=1) - self.priors[best]) / grams
+        return found >= mean[best] - margin - deviations * deviation[best] / np.sqrt(grams)
+
+
+def normalised(likelihoods: np.ndarray) -> np.ndarray:
+    """Probabilities that add up to 1 in each row."""
+    scaled = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
+    return scaled / scaled.sum(axis=1, keepdims=True)
 
 
 def fit_ngram_bayes(

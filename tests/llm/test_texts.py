@@ -33,6 +33,17 @@ def test_languages_are_learned_and_odd_texts_are_unknown(spark):
     assert kept.columns == ["doc_id", "text", "note"] and [r["doc_id"] for r in kept.collect()] == [0]
 
 
+def test_texts_unlike_every_learned_language_are_dropped(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where(F.col("text").rlike("[a-z]{2}"))
+    model = language.fit_languages(docs)
+    assert language.keep_identified(docs, model).count() == docs.count()
+    # Made-up texts in no learned language, and a short one in a learned language with a number.
+    rng = np.random.default_rng(3)
+    noise = ["".join(rng.choice(list("bcdfghjklmnpqrstvwxz "), n)) for n in (60, 600)]
+    odd = documents(spark, [*noise, "Съешь ещё этих мягких французских булок", "the and 4734663219866878"])
+    assert [r["doc_id"] for r in language.keep_identified(odd, model).collect()] == [3]
+
+
 def test_without_labels_every_language_is_unknown(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.fit_languages(empty) is None
