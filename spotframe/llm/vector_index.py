@@ -137,8 +137,10 @@ def nearest_neighbours(
         index, cells, ids = model.value, entries["cell"].to_numpy(), entries["vec_id"].to_numpy()
         vectors, points = np.stack(entries["vector"]), np.stack(asked["vector"])
         first, second = index.halves(points)
+        # Matrix products round differently in batches of another size, and the last cell must not fall out.
+        limits = asked["reach"].to_numpy() + 1e-9 * (asked["reach"].to_numpy() + (points**2).sum(axis=1))
         found = []
-        for n, (query, limit) in enumerate(zip(asked["vec_id"], asked["reach"])):
+        for n, (query, limit) in enumerate(zip(asked["vec_id"], limits)):
             visited = (first[n][:, None] + second[n]).ravel() <= limit
             near = np.flatnonzero(visited[cells] & (ids != query))
             far = np.sqrt(((vectors[near] - points[n]) ** 2).sum(axis=1))

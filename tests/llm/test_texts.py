@@ -219,6 +219,16 @@ def test_neighbours_match_brute_force_when_all_cells_are_visited(spark):
     assert vector_index.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_few_distinct_vectors_still_give_ten_neighbours(spark):
+    rng = np.random.default_rng(4)
+    for distinct in (12, 17, 23):
+        points = rng.normal(size=(distinct, 64))
+        rows = [(i, points[i % distinct].tolist()) for i in range(distinct)]
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(7)
+        found = vector_index.nearest_neighbours(table, table).groupBy("query_id").count().collect()
+        assert [r["count"] for r in found] == [10] * distinct
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rng = np.random.default_rng(6)
     texts = [" ".join(rng.choice(["tree", "river", "stone", "cloud", "walks", "sings"], 30)) for _ in range(300)]
