@@ -148,12 +148,25 @@ def near_duplicates(
     return marked.join(named, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
-    """Keep one document of every near-duplicate group, the one with the smallest key.
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """Keep one row of every near-duplicate group, the one with the smallest key.
 
-    Rows without a key stay.  Of several rows with one key, one stays.
+    Rows are told apart by key and text together, so different texts that share
+    a key are judged each on its own.  Rows without a key come last: one stays
+    if no other row of its group has a key.
     """
-    groups = near_duplicates(docs.where(F.col(key).isNotNull()), key, text, **options)
-    extra = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_extra")).distinct()
-    kept = docs.join(extra, F.col(key) == F.col("_extra"), "left_anti")
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(docs.where(F.col(key).isNull()))
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
+    marked = cut_lineage(add_fingerprint(docs, text, shingle_words).select(row.alias("row"), "fingerprint"))
+    prints = cut_lineage(marked.groupBy("fingerprint").agg(F.min("row").alias("row")))
+    linked = connected_components(near_links(prints.select("fingerprint", F.col("fingerprint").alias("node")), max_bits), "a", "b")
+    grouped = prints.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "row", F.coalesce("component", "fingerprint").alias("component")
+    )
+    first = grouped.groupBy("component").agg(F.min("row").alias("first"))
+    named = grouped.join(first, "component").select("fingerprint", "first")
+    extra = marked.join(named, "fingerprint").where("row <> first").select("row.*").distinct()
+    told = docs.select(F.struct(*docs.columns).alias("_row"), F.col(key).alias("_key"), F.xxhash64(text).alias("_digest"))
+    kept = told.join(extra, (F.col("_digest") == F.col("digest")) & F.col("_key").eqNullSafe(F.col("key")), "left_anti")
+    return kept.dropDuplicates(["_key", "_digest"]).select("_row.*")

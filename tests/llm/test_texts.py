@@ -106,6 +106,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_or_lack_a_key_are_judged_by_their_text(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(200)) for c in "abc")
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, three), (3, "other words here"), (None, one), (None, "no key"), (None, "no key")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, one), (2, two), (3, three), (3, "other words here"), (None, "no key")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_fixed_patterns_and_learned_formats(spark):
     rng = np.random.default_rng(5)
     key = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
