@@ -35,9 +35,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that good, low-quality and toxic text meet their shares."""
+    """Repeat or leave out documents so that good, low-quality and toxic text meet their shares.
+
+    There are enough tokens in all to use good text at least once.
+    """
     labels = jobs.label_domains(read_table(spark, sf_dir, "labels"))
-    return mixing.mix_documents(docs, labels, "domain", jobs.DOMAIN_SHARES)
+    return mixing.mix_documents(docs, labels, "domain", jobs.DOMAIN_SHARES, whole="good")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

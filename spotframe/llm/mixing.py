@@ -124,12 +124,14 @@ class Mixture:
 
 def fit_mixture(
     judged: DataFrame, domains: Sequence[str], targets: Mapping[str, float], total_tokens: float | None = None,
-    tolerance: float = 1e-3, patience: int = 20,
+    tolerance: float = 1e-3, patience: int = 20, whole: str | None = None,
 ) -> Mixture:
     """Nonnegative document rates whose expected tokens per domain come closest to the targets.
 
     ``judged`` has ``n_tokens`` and ``domains``; ``targets`` gives each domain's
-    share of ``total_tokens`` (by default all tokens there are).  The squared
+    share of ``total_tokens`` (by default all tokens there are).  The total is
+    raised where the domain ``whole`` has more tokens than its share, so that
+    none of its documents needs to be left out.  The squared
     misses, relative to the targets, are minimised by accelerated projected
     gradient steps, longer ones for documents of domains with few tokens.
     Steps go on until every domain is within ``tolerance`` of all tokens, or
@@ -159,7 +161,12 @@ def fit_mixture(
     present = gather(lambda tokens, shares: tokens @ shares, size)
     total = total_tokens or present.sum()
     wanted = np.array([targets.get(name, 0.0) for name in domains])
-    wanted = wanted / (wanted.sum() or 1) * total
+    wanted = wanted / (wanted.sum() or 1)
+    if whole in domains and wanted[domains.index(whole)]:
+        # The fit may end a tolerance short of the target.
+        at = domains.index(whole)
+        total = max(total, present[at] / max(wanted[at] - 2 * tolerance, wanted[at] / 2))
+    wanted = wanted * total
     mixture = Mixture(1.0, np.zeros(size), [], present)
     if present.any() and wanted.any():
         _descend(mixture, gather, wanted, tolerance, patience)
@@ -220,17 +227,19 @@ def _with_copies(rated: DataFrame, key: str) -> DataFrame:
 
 
 def mix_documents(
-    docs: DataFrame, labels: DataFrame, domain: str, targets: Mapping[str, float], key: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, domain: str, targets: Mapping[str, float], key: str = "doc_id", text: str = "text",
+    whole: str | None = None,
 ) -> DataFrame:
     """Repeat or leave out rows of ``docs`` so that the domains' tokens meet ``targets``.
 
     Keeps the columns of ``docs``.  A document with ``copies`` n appears n
-    times.  Without any labelled document all rows stay as they are.
+    times.  The total grows as far as the domain ``whole`` needs for a rate of 1.
+    Without any labelled document all rows stay as they are.
     """
     model = fit_domains(docs, labels, domain, key, text)
     if model is None:
         return docs
-    mixture = fit_mixture(add_domains(docs.select(text), model, text), model.domains, targets)
+    mixture = fit_mixture(add_domains(docs.select(text), model, text), model.domains, targets, whole=whole)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -151,6 +151,14 @@ def test_targets_are_met_when_little_text_is_good(spark, present):
     assert np.allclose(np.array(present) * mixture.rates(np.eye(3)), [95, 4, 1], atol=0.2) and not mixture.unmet
 
 
+def test_no_document_of_a_whole_domain_is_left_out(spark):
+    # Made-up texts, of which 99 in 100 are good.
+    rows = [(i, "bad awful" if i % 100 == 0 else f"fine nice {'abcdefg'[i % 7]}", "bad" if i % 100 == 0 else "good") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    mixed = mixing.mix_documents(docs, docs.select("doc_id", F.col("kind").alias("domain")), "domain", {"good": 0.95, "bad": 0.05}, whole="good")
+    assert mixed.where("kind = 'good'").select("doc_id").distinct().count() == 990
+
+
 def test_targets_out_of_reach_are_reported(spark):
     rows = [(50, [0.6, 0.4]), (50, [0.3, 0.7])]
     mixture = mixing.fit_mixture(spark.createDataFrame(rows, "n_tokens long, domains array<double>"), ["a", "b"], {"a": 0.9, "b": 0.1})
