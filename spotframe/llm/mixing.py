@@ -19,6 +19,15 @@ from spotframe.llm.rows import bounded_sample, cut_lineage
 LOG = logging.getLogger(__name__)
 
 TERM = re.compile(r"[^\W\d_]+|[^\w\s]+")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+NUMBER = re.compile(r"[\d_]+")
+TOKEN = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+|[\d_]+|[^\w\s{UNSPACED}]+")
+
+
+def count_tokens(text: str, terms: list[str]) -> int:
+    """Words, numbers and runs of marks in a text with these terms; unspaced scripts count by character."""
+    return len(terms) + len(NUMBER.findall(text)) if text.isascii() else len(TOKEN.findall(text))
 
 
 @dataclass
@@ -75,7 +84,7 @@ def fit_domains(
 
 
 def add_domains(docs: DataFrame, model: DomainModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` (terms of the whole text) and ``domains``, the posterior of each domain.
+    """Add ``n_tokens`` (of the whole text, numbers included) and ``domains``, the posterior of each domain.
 
     Null and empty texts have no token.  Columns of these names are replaced.
     """
@@ -84,7 +93,8 @@ def add_domains(docs: DataFrame, model: DomainModel, text: str = "text") -> Data
     @F.pandas_udf("n_tokens long, domains array<double>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(len(terms), shared.value.posteriors(set(terms))) for terms in map(TERM.findall, batch.fillna(""))]
+            texts = batch.fillna("")
+            found = [(count_tokens(t, terms), shared.value.posteriors(set(terms))) for t, terms in zip(texts, map(TERM.findall, texts))]
             yield pd.DataFrame(found, columns=["n_tokens", "domains"])
 
     judged = docs.withColumn("domains", judge.asNondeterministic()(F.col(text)))

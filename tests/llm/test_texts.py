@@ -144,6 +144,13 @@ def test_fitted_rates_meet_the_targets(spark):
     assert np.allclose(total / total.sum(), [0.4, 0.4, 0.2], atol=0.01) and min(r["rate"] for r in rows) >= 0
 
 
+def test_numbers_and_unspaced_scripts_count_as_tokens(spark):
+    texts = {"12 345 6.7": 5, "Two words, 3 numbers": 5, "中文 текст 12": 4, "ภาษา": 4, "ß É ünï.": 4, "": 0}
+    model = mixing.DomainModel(["a"], np.zeros(1), {})
+    rows = mixing.add_domains(documents(spark, [*texts]), model).orderBy("doc_id").collect()
+    assert [r["n_tokens"] for r in rows] == [*texts.values()]
+
+
 @pytest.mark.parametrize("present", [(20, 40, 40), (5, 90, 5)])
 def test_targets_are_met_when_little_text_is_good(spark, present):
     rows = [(n, np.eye(3)[k].tolist()) for k, n in enumerate(present)]
