@@ -21,13 +21,16 @@ LOG = logging.getLogger(__name__)
 TERM = re.compile(r"[^\W\d_]+|[^\w\s]+")
 #: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces.
 UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+BY_CHARACTER = re.compile(f"[{UNSPACED}]")
 NUMBER = re.compile(r"[\d_]+")
 TOKEN = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+|[\d_]+|[^\w\s{UNSPACED}]+")
 
 
 def count_tokens(text: str, terms: list[str]) -> int:
     """Words, numbers and runs of marks in a text with these terms; unspaced scripts count by character."""
-    return len(terms) + len(NUMBER.findall(text)) if text.isascii() else len(TOKEN.findall(text))
+    if not text.isascii() and BY_CHARACTER.search(text):
+        return len(TOKEN.findall(text))
+    return len(terms) + len(NUMBER.findall(text))
 
 
 @dataclass
