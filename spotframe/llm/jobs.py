@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotframe.llm import (
-    chat, credentials, language, mixing, packing, quality, quality_rules, sharding, simhash, vector_index,
+    chat, credentials, language, mixing, packing, quality, quality_rules, sharding, simhash,
+    token_alignment, vector_index,
 )
 from spotframe.llm.rows import cut_lineage, held_out
 from spotframe.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +113,12 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = cut_lineage(mixing.add_domains(docs, model).select("doc_id", "n_tokens", "domains"))
     mixture = mixing.fit_mixture(judged, model.domains, DOMAIN_SHARES)
     return mixing.add_rates(judged, mixture)
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), *files, digest=True)
+    return token_alignment.add_link_counts(aligned, *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
