@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spotframe.llm import (
     chat, credentials, language, mixing, packing, quality, quality_rules, sharding, simhash,
-    token_alignment, vector_index,
+    subword_lm, token_alignment, vector_index,
 )
 from spotframe.llm.rows import cut_lineage, held_out
 from spotframe.sources.tables import read_table
@@ -122,3 +122,14 @@ def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_alignment.add_link_counts(aligned, *files).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
+
+
+def text_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; the model learns from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    learned = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER)
+    scores = subword_lm.score_texts(docs.withColumn("learned", learned), pieces, "learned")
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
