@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
-from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from struct import pack
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotframe.llm.rows import cut_lineage
+from spotframe.llm.token_alignment import byte_level_letters
 
 CACHED_WORDS = 120_000
 CACHED_WORD_CHARS = 64
-MARKS = ("", ".", ",")
+WORD_END = "\0"
 
 
 class WordEncoder:
@@ -34,7 +35,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.letters = _Letters(self.tokenizer)
+        self.letters, self.is_last = letter_merges(tokenizer_file)
+        #: Marks that are a token of their own after a letter.
+        self.marks = {mark: pack("<I", *self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,"}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -46,50 +49,54 @@ class WordEncoder:
             # Words in use move over from the older half of the cache.
             self.older, self.known = self.known, {}
             new = set().union(*split)
-        stems = {word: _stem(word) for word in new if word not in self.older}
-        missing = [stem for stem in {stem for stem, _ in stems.values()} if stem not in self.known]
-        ids = self._tokenize([*missing, *MARKS])
-        known = ChainMap(ids, self.known)
-        self.known.update({word: known[stem] + ids[mark] for word, (stem, mark) in stems.items()})
-        self.known.update({word: self.older[word] for word in new if word not in stems})
+            self.known.update({word: self.older[word] for word in new.intersection(self.older)})
+            new.difference_update(self.known)
+        self.known.update(self._tokenize(list(new)))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > CACHED_WORD_CHARS:
-                del self.known[word]
+        for word in [word for word in new if len(word) > CACHED_WORD_CHARS]:
+            del self.known[word]
 
     def _tokenize(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word; those of plain letters go to the tokenizer's merges at once."""
-        model, letters = self.tokenizer.model, self.letters
-        ids: dict[str, bytes] = {}
-        rest = []
+        """Ids of each word; those of letters, with or without a closing mark, are merged together in one run.
+
+        Only A-Z are lowered here; words with other capitals are left to the tokenizer.
+        """
+        plain, stems, rest = [], [], []
         for word in words:
-            if word.isalpha() and word.islower() and is_normalized("NFC", word):
-                merged = model.tokenize("".join([letters[char] for char in word]))
-                ids[word] = pack(f"<{len(merged)}I", *[token.id for token in merged])
+            stem = word[:-1] if word[-1:] in self.marks else word
+            if stem.isalpha() and (stem.isascii() or stem.islower() and is_normalized("NFC", stem)):
+                plain.append(word)
+                stems.append(stem)
             else:
                 rest.append(word)
+        merged = self.letters.encode_to_numpy(WORD_END.join([*stems, ""]).lower()).astype("<u4")
+        ends = (4 * np.flatnonzero(self.is_last[merged]) + 4).tolist()
+        merged, marks = merged.tobytes(), self.marks
+        ids = {word: merged[start:end] + marks.get(word[-1], b"") for word, start, end in zip(plain, [0, *ends], ends)}
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
         return ids
 
 
-class _Letters(dict):
-    """How the tokenizer spells a letter before merging."""
-
-    def __init__(self, tokenizer) -> None:
-        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-
-    def __missing__(self, letter: str) -> str:
-        self[letter] = "".join(part for part, _ in self.split(letter))
-        return self[letter]
+def letter_merges(tokenizer_file: str):
+    """The merges of a byte-level vocabulary with word ends, and whether each id ends a word.
 
-
-def _stem(word: str) -> tuple[str, str]:
-    """Split off a closing mark, which is a token of its own, and lower the case as the tokenizer does."""
-    mark = word[-1:] if word[-1:] in MARKS and word[-2:-1].isalnum() else ""
-    stem = word[: len(word) - len(mark)]
-    return (stem.lower() if stem.isalpha() and stem.isascii() else stem), mark
+    An id is also the rank of its merge.  Words are closed by ``WORD_END``, which
+    merges with the last byte before all else.
+    """
+    import tiktoken
+
+    with open(tokenizer_file, encoding="utf-8") as handle:
+        vocabulary = json.load(handle)["model"]["vocab"]
+    letters, ranks = byte_level_letters(), {}
+    is_last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    for token, i in vocabulary.items():
+        spelled = token.removesuffix("</w>")
+        is_last[i] = closes = spelled != token
+        ranks[bytes(letters[letter] for letter in spelled) + WORD_END.encode() * closes] = i
+    pattern = f"[^{WORD_END}]+{WORD_END}"
+    return tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), is_last
 
 
 @lru_cache(maxsize=2)
