@@ -23,8 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotframe.functions import add_hours, utc_date
+from spotframe.functions import add_hours, hours_between, utc_date
 from spotframe.functions.joins import salted_join
+from spotframe.operators.clean import valid_records, winner_order
 from spotframe.operators.grid import explode_range, on_grid, series_bounds
 
 DEFAULT_LAG = 168
@@ -476,3 +477,53 @@ def residuals_from_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where(_error().isNotNull()).select(
         "zone", add_hours("t0", "k").alias("time_start"), "y", "yhat", _error().alias("residual")
     )
+
+
+def point_in_time_backtest(raw: DataFrame, lag: int = DEFAULT_LAG) -> DataFrame:
+    """Backtest of raw deliveries in which a forecast sees only what had been delivered when it was made.
+
+    The rows are those of ``walk_forward`` over the cleaned prices.  ``forecast_at``
+    is the start of a row's fold.  ``yhat`` is the price one lag earlier as it
+    was known then, NULL if nothing had been delivered; ``yhat_hindsight`` is
+    its final version.  Returns ``zone, time_start, forecast_at, y, yhat,
+    yhat_hindsight``.
+
+    A price is needed by one fold only.  So the version known at that fold's
+    start and the final one both come from one grouped pass over the records.
+    """
+    _check_lags([lag])
+    valid = valid_records(raw)
+    bounds = series_bounds(valid)
+    needed = F.floor(hours_between("t0", "time_start") / 24) * 24 + lag
+    records = salted_join(
+        valid.select("zone", "time_start", "received_at", "batch_id", "seq", F.col("NOK_per_kWh").alias("price")),
+        bounds.select("zone", "t0"), ["zone"],
+    ).withColumn("forecast_at", add_hours("t0", needed))
+    order = F.struct(*winner_order(valid))
+    known = F.when(F.col("received_at") <= F.col("forecast_at"), order)
+    versions = records.groupBy("zone", "time_start").agg(
+        F.max_by("price", order).alias("final"), F.max_by("price", known).alias("known")
+    )
+    points = on_grid(versions.withColumn("both", F.struct("final", "known")), bounds, "both")
+    none = F.lit(None).cast("double")
+    values = points.select("zone", "k", F.col("both.final").alias("y"), none.alias("yhat"), none.alias("yhat_hindsight")).unionByName(
+        points.select("zone", F.col("k") + lag, none, F.col("both.known"), F.col("both.final")).toDF(
+            "zone", "k", "y", "yhat", "yhat_hindsight"
+        )
+    ).groupBy("zone", "k").agg(*[F.max(name).alias(name) for name in ("y", "yhat", "yhat_hindsight")])
+    plan = bounds.select("zone", "t0", "n_hours", F.lit(lag).alias("lag")).withColumn("n_folds", _n_folds())
+    grid = explode_range(plan, F.col("lag"), F.col("n_folds") * 24, ["zone"])
+    return grid.join(values, ["zone", "k"], "left").select(
+        "zone", add_hours("t0", "k").alias("time_start"),
+        add_hours("t0", F.col("k") - (F.col("k") - lag) % 24).alias("forecast_at"), "y", "yhat", "yhat_hindsight",
+    )
+
+
+def hindsight_report(rows: DataFrame) -> DataFrame:
+    """Errors per zone of ``point_in_time_backtest``, with and without hindsight."""
+    with_hindsight = rows.select("zone", "y", F.col("yhat_hindsight").alias("yhat"))
+    errors = [
+        forecast_errors(frame, "zone").select("zone", *[F.col(c).alias(f"{c}{end}") for c in ("n_scored", "mae", "rmse")])
+        for frame, end in ((rows, ""), (with_hindsight, "_hindsight"))
+    ]
+    return errors[0].join(errors[1], "zone")

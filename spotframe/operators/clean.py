@@ -60,6 +60,11 @@ def _order_columns(df: DataFrame, order: Sequence[tuple[str, str]]) -> list[Colu
     return cols
 
 
+def winner_order(records: DataFrame) -> list[Column]:
+    """What makes one of several raw records of a price the one that counts; larger is better."""
+    return _order_columns(records, RAW_ORDER)
+
+
 def valid_records(raw: DataFrame) -> DataFrame:
     """Every valid raw record, with times as UTC instants and a NaN EXR as NULL."""
     return (

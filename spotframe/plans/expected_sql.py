@@ -310,6 +310,22 @@ SELECT zone, ts AS time_start, te AS time_end, NOK_per_kWh, EUR_per_kWh,
 FROM w WHERE rn = 1
 """
 
+POINT_IN_TIME_BACKTEST_SQL = f"""
+WITH {_CLEAN_CHECKS},
+v AS (SELECT zone, ts, received_at, (received_at, batch_id, -seq) AS rank, NOK_per_kWh AS price FROM c WHERE reason IS NULL),
+latest AS (SELECT zone, ts, arg_max(price, rank) AS price FROM v GROUP BY ALL),
+b AS (SELECT zone, min(ts) AS t0, (epoch_us(max(ts)) - epoch_us(min(ts))) // {_HOUR_US} + 1 AS n_hours FROM v GROUP BY zone),
+g AS (SELECT zone, t0, unnest(range(168, 168 + 24 * greatest((n_hours - 168) // 24, 0))) AS k FROM b),
+h AS (SELECT zone, t0 + to_hours(k) AS time_start, t0 + to_hours(k - 168) AS known_hour,
+             t0 + to_hours(k - k % 24) AS forecast_at FROM g),
+known AS (SELECT h.zone, h.time_start, arg_max(v.price, v.rank) AS price
+          FROM h JOIN v ON v.zone = h.zone AND v.ts = h.known_hour AND v.received_at <= h.forecast_at GROUP BY ALL)
+SELECT h.zone, h.time_start, h.forecast_at, y.price AS y, known.price AS yhat, final.price AS yhat_hindsight
+FROM h LEFT JOIN latest y ON y.zone = h.zone AND y.ts = h.time_start
+       LEFT JOIN latest final ON final.zone = h.zone AND final.ts = h.known_hour
+       LEFT JOIN known ON known.zone = h.zone AND known.time_start = h.time_start
+"""
+
 CLEANING_REJECTS_SQL = f"""
 WITH {_CLEAN_CHECKS}
 SELECT DISTINCT batch_id, CAST(seq AS INTEGER) AS seq, zone, day, time_start AS time_start_text, reason
@@ -507,6 +523,7 @@ STATEMENTS = {
     "backtest_fold_errors": BACKTEST_FOLD_ERRORS_SQL,
     "backtest_hourly_errors": BACKTEST_HOURLY_ERRORS_SQL,
     "backtest_lag_grid": BACKTEST_LAG_GRID_SQL,
+    "point_in_time_backtest": POINT_IN_TIME_BACKTEST_SQL,
     "clean_prices": CLEAN_PRICES_SQL,
     "cleaning_rejects": CLEANING_REJECTS_SQL,
     "upsert_changes": UPSERT_CHANGES_SQL,

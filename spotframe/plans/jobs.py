@@ -15,8 +15,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotframe.operators import analytics, audit, backtest, clean, grid, merge, payloads, requests, rolling, select
-from spotframe.plans import ingest
+from spotframe.operators import (
+    analytics, audit, backtest, clean, day_ahead, grid, merge, payloads, requests, rolling, select,
+)
+from spotframe.plans import gold, ingest
 from spotframe.session import scratch_dir, use_utc
 from spotframe.sources import bronze, export, store
 from spotframe.sources.tables import read_table, scan_prices, spread_input, table_path
@@ -228,6 +230,22 @@ def backtest_lag_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.lag_comparison(_prices(spark, tables_dir))
 
 
+def point_in_time_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backtest over delivered prices, each forecast with only what was known when it was made."""
+    return backtest.point_in_time_backtest(_table(spark, tables_dir, "raw_prices"))
+
+
+def day_ahead_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save the day-ahead model, test it on the last seven days and forecast the next."""
+    return day_ahead.day_ahead_forecasts(spark, _prices(spark, tables_dir), scratch_dir(spark, "day-ahead-model"))
+
+
+def build_gold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every table behind the dashboard and report what was written."""
+    zones = _table(spark, tables_dir, "zones")
+    return gold.build_gold(spark, _prices(spark, tables_dir), zones, scratch_dir(spark, "gold"))
+
+
 # Cleaning and merging raw records.
 
 def clean_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spotframe.operators import backtest, grid
-from tests.fixtures import at, series, stored
+from tests.fixtures import at, hour, raw, series, stored
 
 
 def _rows(df):
@@ -162,3 +162,13 @@ def test_lag_sums_equal_pairs(spark, block_hours):
         got = sums[(r["zone"], r["lag"])]
         assert got["n_scored"] == r["n"]
         assert got["sum_abs"] == pytest.approx(r["a"] or 0.0) and got["sum_sq"] == pytest.approx(r["q"] or 0.0)
+
+
+def test_hindsight_report_scores_both_forecasts(spark):
+    """A price delivered at first as 1 and revised to 3 after its forecast was made."""
+    first = [{"h": h, "seq": h, "nok": 1.0, "received_at": hour(h - 24)} for h in range(192)]
+    revised = [{"h": h, "seq": h, "nok": 3.0, "batch_id": 2, "received_at": hour(400)} for h in range(24)]
+    rows = backtest.point_in_time_backtest(raw(spark, first + revised))
+    assert {(r["y"], r["yhat"], r["yhat_hindsight"]) for r in rows.collect()} == {(1.0, 1.0, 3.0)}
+    report = backtest.hindsight_report(rows).first()
+    assert (report["n_scored"], report["mae"], report["mae_hindsight"], report["rmse_hindsight"]) == (24, 0, 2, 2)
