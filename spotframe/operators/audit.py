@@ -1,11 +1,13 @@
-"""Checking the stored table against the zones dimension and planning its repair."""
+"""Checking the stored table against the zones dimension and other sources, and planning its repair."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotframe.functions import check_date_range, request_url
+from spotframe.functions import check_date_range, nan_to_null, request_url
 from spotframe.functions.joins import salted_join
 from spotframe.operators.payloads import with_body_check
 from spotframe.operators.requests import DEFAULT_BASE_URL
@@ -89,3 +91,23 @@ def backfill_plan(
             request_url(base_url, "day", "zone").alias("url"),
         )
     )
+
+
+def disagreeing_prices(sources: dict[str, DataFrame]) -> DataFrame:
+    """Intervals for which several sources hold a price and these differ.
+
+    Each source has ``zone``, ``time_start``, ``time_end`` and ``nok_per_kwh``;
+    intervals are the same if the first three are.  Returns them with one
+    price column per source and ``max_diff``, the largest difference.  NULL and
+    NaN prices count as none.  The sources are stacked and grouped once.
+    """
+    interval = ["zone", "time_start", "time_end"]
+    price = nan_to_null("nok_per_kwh")
+    stacked = [
+        rows.select(*interval, price.alias("price"), F.lit(name).alias("source")).where(F.col("price").isNotNull())
+        for name, rows in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, stacked).groupBy(*interval).agg(
+        *[F.max(F.when(F.col("source") == name, F.col("price"))).alias(name) for name in sources],
+        (F.max("price") - F.min("price")).alias("max_diff"),
+    ).where(F.col("max_diff") > 0)

@@ -486,7 +486,66 @@ BACKTEST_HOURLY_MEANS_SQL = (
 )
 
 # Query name -> statement.
+LATE_DELIVERY_ALERTS_SQL = """
+WITH d AS (SELECT zone, day, min(received_at) AS delivered_at FROM raw_prices GROUP BY ALL),
+s AS (SELECT min(day) AS lo, max(day) AS hi, max(received_at) AS now FROM raw_prices),
+c AS (SELECT DISTINCT zone, tz, now, CAST(unnest(generate_series(
+        CAST(greatest(active_from, lo) AS TIMESTAMP), CAST(least(coalesce(active_to, hi), hi) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM zones, s),
+due AS (SELECT zone, day, now, timezone(tz, CAST(day AS TIMESTAMP)) AS due_at FROM c)
+SELECT due.zone, due.day, due.due_at, d.delivered_at
+FROM due LEFT JOIN d ON d.zone = due.zone AND d.day = due.day
+WHERE due.due_at <= due.now AND (d.delivered_at IS NULL OR d.delivered_at > due.due_at)
+"""
+
+_WINNERS = f"""
+{_CLEAN_CHECKS},
+w AS (SELECT zone, ts AS time_start, te AS time_end, NOK_per_kWh AS price,
+             row_number() OVER (PARTITION BY zone, ts ORDER BY received_at DESC, batch_id DESC, seq ASC) AS rn
+      FROM c WHERE reason IS NULL)
+"""
+
+REFRESH_DAILY_MEANS_SQL = f"""
+WITH {_WINNERS},
+s AS (SELECT zone, time_start, CASE WHEN NOT isnan(nok_per_kwh) THEN nok_per_kwh END AS price FROM spot_prices),
+j AS (SELECT coalesce(s.zone, w.zone) AS zone, coalesce(s.time_start, w.time_start) AS t, s.zone IS NOT NULL AS in_s,
+             s.price AS old_price, CASE WHEN w.zone IS NULL THEN s.price ELSE w.price END AS new_price
+      FROM s FULL OUTER JOIN (SELECT * FROM w WHERE rn = 1) w ON w.zone = s.zone AND w.time_start = s.time_start)
+SELECT zone, CAST({_utc('t')} AS DATE) AS date, count(old_price) AS old_n, count(new_price) AS new_n,
+       avg(old_price) AS old_avg, avg(new_price) AS new_avg
+FROM j GROUP BY ALL HAVING bool_or(NOT in_s OR old_price IS DISTINCT FROM new_price)
+"""
+
+RECONCILE_SOURCES_SQL = f"""
+WITH {_WINNERS},
+{_ELEMENTS},
+p AS (SELECT zone, fetched_at, request_id, seq,
+             TRY_CAST(json_extract_string(el, '$.NOK_per_kWh') AS DOUBLE) AS nok,
+             TRY_CAST(json_extract_string(el, '$.EUR_per_kWh') AS DOUBLE) AS eur,
+             CASE WHEN regexp_full_match(json_extract_string(el, '$.time_start'), '{_ISO}')
+                  THEN TRY_CAST(json_extract_string(el, '$.time_start') AS TIMESTAMPTZ) END AS ts,
+             CASE WHEN regexp_full_match(json_extract_string(el, '$.time_end'), '{_ISO}')
+                  THEN TRY_CAST(json_extract_string(el, '$.time_end') AS TIMESTAMPTZ) END AS te
+      FROM e WHERE request_id NOT IN (SELECT request_id FROM bad)),
+archive AS (SELECT *, row_number() OVER (PARTITION BY zone, ts ORDER BY fetched_at DESC, request_id DESC, seq) AS rn
+            FROM p WHERE nok IS NOT NULL AND NOT isnan(nok) AND eur IS NOT NULL AND NOT isnan(eur) AND ts < te),
+every AS (
+  SELECT 'stored' AS source, zone, time_start, time_end, nok_per_kwh AS price FROM spot_prices
+  UNION ALL SELECT 'imported', zone, time_start, time_end, nok_per_kwh FROM imported_prices
+  UNION ALL SELECT 'delivered', zone, time_start, time_end, price FROM w WHERE rn = 1
+  UNION ALL SELECT 'archived', zone, ts, te, nok FROM archive WHERE rn = 1)
+SELECT zone, time_start, time_end,
+       max(price) FILTER (WHERE source = 'stored') AS stored, max(price) FILTER (WHERE source = 'imported') AS imported,
+       max(price) FILTER (WHERE source = 'delivered') AS delivered, max(price) FILTER (WHERE source = 'archived') AS archived,
+       max(price) - min(price) AS max_diff
+FROM every WHERE price IS NOT NULL AND NOT isnan(price)
+GROUP BY zone, time_start, time_end HAVING count(DISTINCT price) > 1
+"""
+
 STATEMENTS = {
+    "late_delivery_alerts": LATE_DELIVERY_ALERTS_SQL,
+    "refresh_daily_means": REFRESH_DAILY_MEANS_SQL,
+    "reconcile_sources": RECONCILE_SOURCES_SQL,
     "zone_activity_check": ZONE_ACTIVITY_CHECK_SQL,
     "backfill_plan": BACKFILL_PLAN_SQL,
     "price_history": PRICE_HISTORY_SQL,

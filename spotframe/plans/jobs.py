@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotframe.operators import (
-    analytics, audit, backtest, clean, day_ahead, grid, merge, payloads, requests, rolling, select,
+    analytics, audit, backtest, clean, day_ahead, grid, merge, month_sketches, payloads, regimes, requests, rolling,
+    select,
 )
 from spotframe.plans import gold, ingest
 from spotframe.session import scratch_dir, use_utc
-from spotframe.sources import bronze, export, store
+from spotframe.sources import bronze, daily_means, export, store
 from spotframe.sources.tables import read_table, scan_prices, spread_input, table_path
 from spotframe.streaming import bronze as stream_bronze
+from spotframe.streaming import deliveries
 from spotframe.streaming import prices as stream_prices
 from spotframe.streaming.sources import table_stream
 
@@ -165,6 +167,18 @@ def price_box_stats_approx_job(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.price_box_stats(_prices(spark, tables_dir), approx=True)
 
 
+def month_range_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price quartiles for every range of months, from one stored sketch per zone and month."""
+    path = scratch_dir(spark, "month-sketches")
+    month_sketches.store_month_sketches(_prices(spark, tables_dir), path)
+    return month_sketches.month_range_quantiles(month_sketches.read_month_sketches(spark, path))
+
+
+def price_regimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady price level over each zone's whole history."""
+    return regimes.price_regimes(_prices(spark, tables_dir))
+
+
 # Rolling statistics and anomalies.
 
 def rolling_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +290,25 @@ def upsert_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_changes(_table(spark, tables_dir, "spot_prices"), batch)
 
 
+def refresh_daily_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge cleaned raw records into copies of the price table and its daily means; list the changed days."""
+    path, means = _seeded_store(spark, tables_dir, "daily-prices"), scratch_dir(spark, "daily-means")
+    daily_means.write_means(store.read_store(spark, path), means)
+    batch = clean.clean_prices(_table(spark, tables_dir, "raw_prices"))
+    return daily_means.upsert_with_means(spark, path, means, batch)
+
+
+def reconcile_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals whose stored, imported, delivered and archived prices disagree."""
+    conform = store.conform_prices
+    return audit.disagreeing_prices({
+        "stored": _table(spark, tables_dir, "spot_prices"),
+        "imported": _table(spark, tables_dir, "imported_prices"),
+        "delivered": conform(clean.clean_prices(_table(spark, tables_dir, "raw_prices"))),
+        "archived": conform(ingest.cleaned_fetch_records(_table(spark, tables_dir, "fetch_log"))),
+    })
+
+
 # Fetch log: payloads, ingest and requests.
 
 def parse_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,6 +413,14 @@ def stream_latest_prices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(d["table"])
 
 
+def late_delivery_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw records and keep an alert for every day that began without its prices; return the alerts."""
+    d = _stream_dirs(spark, "stream-deliveries")
+    raw, zones = table_stream(spark, tables_dir, "raw_prices"), _table(spark, tables_dir, "zones")
+    deliveries.start_late_delivery_stream(raw, zones, d["table"], d["checkpoint"]).awaitTermination()
+    return spark.read.parquet(d["table"])
+
+
 def stream_anomaly_flags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw records and keep anomaly flags of the cleaned series; return the flags."""
     d = _stream_dirs(spark, "stream-anomaly")

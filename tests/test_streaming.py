@@ -12,6 +12,7 @@ from spotframe.plans import ingest, jobs
 from spotframe.sources import store
 from spotframe.sources.tables import read_table
 from spotframe.streaming import bronze as stream_bronze
+from spotframe.streaming import deliveries
 from spotframe.streaming import prices as stream_prices
 from spotframe.streaming.sources import table_stream
 from tests.compare import assert_same_rows
@@ -153,3 +154,21 @@ def test_flag_refresh_reaches_back_for_context(spark, work):
     got = spark.read.schema(stream_prices.FLAGS_SCHEMA).parquet(flags).drop("month")
     assert_same_rows(got, expected.toPandas())
     assert got.where("is_anomaly").count() >= 2
+
+
+def test_late_delivery_alerts_survive_restart_and_are_taken_back(spark, small_tables_dir, work):
+    raw, zones = (read_table(spark, small_tables_dir, name) for name in ("raw_prices", "zones"))
+    parts = _split_arrivals(raw, str(work / "prep"), "raw", "received_at")
+    landing = work / "raw_prices"
+    landing.mkdir()
+    out, checkpoint = str(work / "alerts"), str(work / "chk")
+    counts = []
+    for arrived in (parts[:2], parts[2:], []):
+        _arrive(spark, arrived, str(landing))
+        stream = spark.readStream.schema(raw.schema).parquet(str(landing))
+        deliveries.start_late_delivery_stream(stream, zones, out, checkpoint).awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    expected = deliveries.late_deliveries(deliveries.first_deliveries(raw), zones)
+    assert_same_rows(spark.read.parquet(out), expected.toPandas())
+    # The oldest records come last in the stream and show that their days were in time.
+    assert counts[0] != counts[1] == counts[2] > 0
