@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotframe.functions import check_date_range, nan_to_null, request_url
+from spotframe.functions import add_hours, check_date_range, nan_to_null, request_url
 from spotframe.functions.joins import salted_join
 from spotframe.operators.payloads import with_body_check
 from spotframe.operators.requests import DEFAULT_BASE_URL
@@ -111,3 +111,45 @@ def disagreeing_prices(sources: dict[str, DataFrame]) -> DataFrame:
         *[F.max(F.when(F.col("source") == name, F.col("price"))).alias(name) for name in sources],
         (F.max("price") - F.min("price")).alias("max_diff"),
     ).where(F.col("max_diff") > 0)
+
+
+#: A day fits a series if this many prices can be compared and at most one in ten of them differs.
+COMPARED_PRICES = 12
+
+
+def misfiled_days(imported: DataFrame, known: DataFrame) -> DataFrame:
+    """Find imported days filed under a wrong zone or an hour off.
+
+    The prices of each imported zone and UTC date are compared with the known
+    prices of all zones at the same time, an hour before and an hour after.
+    Returns ``zone, date, verdict, true_zone, shift_hours``: ``right`` if the day
+    fits its own zone, ``misfiled`` if it fits another place (the one with the
+    most equal prices counts), else ``unknown``.
+
+    Equal prices at equal times are joined first, so that only the few places
+    that share nearly a whole day are compared in full.
+    """
+    price = nan_to_null("nok_per_kwh")
+    day = F.to_date("time_start").alias("date")
+    rows = imported.select("zone", day, "time_start", price.alias("price")).where(F.col("price").isNotNull())
+    shifted = rows.withColumn("shift", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))).select(
+        "zone", "date", "shift", "price", add_hours("time_start", "shift").alias("at")
+    )
+    places = known.select(F.col("zone").alias("place"), F.col("time_start").alias("at"), price.alias("known_price")).where(
+        F.col("known_price").isNotNull()
+    )
+    equal = shifted.join(places.withColumnRenamed("known_price", "price"), ["at", "price"]).groupBy(
+        "zone", "date", "place", "shift"
+    ).agg(F.count(F.lit(1)).alias("n_equal")).where(F.col("n_equal") * 10 >= COMPARED_PRICES * 9)
+    compared = shifted.join(equal, ["zone", "date", "shift"]).join(places, ["place", "at"]).groupBy(
+        "zone", "date", "place", "shift", "n_equal"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    fits = compared.where((F.col("n") >= COMPARED_PRICES) & ((F.col("n") - F.col("n_equal")) * 10 <= F.col("n")))
+    own, unmoved = F.col("place") == F.col("zone"), F.col("shift") == 0
+    order = F.struct(~(own & unmoved), -F.col("n_equal"), ~own, ~unmoved, "place", "shift")
+    best = fits.groupBy("zone", "date").agg(F.min_by(F.struct("place", "shift"), order).alias("best"))
+    right = (F.col("best.place") == F.col("zone")) & (F.col("best.shift") == 0)
+    return imported.select("zone", day).distinct().join(best, ["zone", "date"], "left").select(
+        "zone", "date", F.when(right, "right").when(F.col("best").isNotNull(), "misfiled").otherwise("unknown").alias("verdict"),
+        F.col("best.place").alias("true_zone"), F.col("best.shift").alias("shift_hours"),
+    )

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotframe.functions import add_hours, hours_between, utc_date
+from spotframe.functions import add_hours, hours_between, nan_to_null, utc_date
 from spotframe.functions.joins import salted_join
 from spotframe.operators.clean import valid_records, winner_order
 from spotframe.operators.grid import explode_range, on_grid, series_bounds
@@ -527,3 +527,41 @@ def hindsight_report(rows: DataFrame) -> DataFrame:
         for frame, end in ((rows, ""), (with_hindsight, "_hindsight"))
     ]
     return errors[0].join(errors[1], "zone")
+
+
+def forecast_bands(rows: DataFrame, low: float = 0.05, high: float = 0.95) -> DataFrame:
+    """Put the range between two quantiles of a zone's earlier errors around each forecast.
+
+    ``rows`` are those of ``walk_forward``.  Adds ``n_errors``, the number of
+    errors in earlier folds, and ``lower`` and ``upper``, NULL without a
+    forecast or an earlier error.  One task takes a zone's series, which has
+    one row per hour, and keeps its errors sorted from fold to fold.
+    """
+
+    def band(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("time_start", ignore_index=True)
+        errors, folds = (series["y"] - series["yhat"]).to_numpy(), series["fold"].to_numpy()
+        starts = np.flatnonzero(np.diff(folds, prepend=-1))
+        known, counts, edges = np.empty(0), [], []
+        for start, end in zip(starts, [*starts[1:], len(folds)]):
+            counts.append(len(known))
+            place = np.array([low, high]) * max(len(known) - 1, 0)
+            edges.append(np.interp(place, np.arange(len(known)), known) if len(known) else [np.nan, np.nan])
+            new = np.sort(errors[start:end][~np.isnan(errors[start:end])])
+            known = np.insert(known, np.searchsorted(known, new), new)
+        fold = np.cumsum(np.diff(folds, prepend=-1) > 0) - 1
+        series["n_errors"] = np.array(counts)[fold]
+        series["lower"], series["upper"] = (series["yhat"] + edge for edge in np.array(edges)[fold].T)
+        return series
+
+    values = [nan_to_null(name).alias(name) for name in ("y", "yhat")]
+    found = rows.select("zone", "time_start", "fold", *values).groupBy("zone").applyInPandas(
+        band, "zone string, time_start timestamp, fold int, y double, yhat double, n_errors long, lower double, upper double"
+    )
+    return found.select("zone", "time_start", "fold", *map(nan_to_null, ("y", "yhat")), "n_errors", *map(nan_to_null, ("lower", "upper"))).toDF(*found.columns)
+
+
+def band_coverage(bands: DataFrame) -> DataFrame:
+    """Per zone, how many prices had a band and the share of them inside it."""
+    inside = F.col("y").between(F.col("lower"), F.col("upper"))
+    return bands.groupBy("zone").agg(F.count(inside).alias("n_prices"), F.avg(inside.cast("double")).alias("inside"))

@@ -542,7 +542,38 @@ FROM every WHERE price IS NOT NULL AND NOT isnan(price)
 GROUP BY zone, time_start, time_end HAVING count(DISTINCT price) > 1
 """
 
+FORECAST_BANDS_SQL = f"""
+WITH {_BT},
+v AS (SELECT zone, time_start, fold, CASE WHEN NOT isnan(y) THEN y END AS y, CASE WHEN NOT isnan(yhat) THEN yhat END AS yhat FROM bt),
+folds AS (SELECT DISTINCT zone, fold FROM v),
+q AS (SELECT folds.zone, folds.fold, count(v.y - v.yhat) AS n, quantile_cont(v.y - v.yhat, 0.05) AS lo, quantile_cont(v.y - v.yhat, 0.95) AS hi
+      FROM folds LEFT JOIN v ON v.zone = folds.zone AND v.fold < folds.fold GROUP BY ALL)
+SELECT v.zone, v.time_start, v.fold, v.y, v.yhat, q.n AS n_errors, v.yhat + q.lo AS lower, v.yhat + q.hi AS upper
+FROM v JOIN q ON q.zone = v.zone AND q.fold = v.fold
+"""
+
+MISFILED_IMPORTS_SQL = f"""
+WITH {_WINNERS},
+batch AS (SELECT zone, time_start, price FROM w WHERE rn = 1),
+known AS (SELECT * FROM batch UNION ALL
+          SELECT zone, time_start, nok_per_kwh FROM spot_prices s
+          WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.zone = s.zone AND b.time_start = s.time_start)),
+i AS (SELECT zone, CAST({_utc('time_start')} AS DATE) AS date, time_start, nok_per_kwh AS price FROM imported_prices),
+p AS (SELECT i.zone, i.date, k.zone AS place, s.shift, count(*) AS n, count(*) FILTER (WHERE k.price = i.price) AS same
+      FROM i CROSS JOIN (VALUES (-1), (0), (1)) s(shift) JOIN known k ON k.time_start = i.time_start + to_hours(s.shift)
+      WHERE i.price IS NOT NULL AND NOT isnan(i.price) AND k.price IS NOT NULL AND NOT isnan(k.price) GROUP BY ALL),
+fits AS (SELECT *, row_number() OVER (PARTITION BY zone, date ORDER BY place = zone AND shift = 0 DESC, same DESC,
+                                   place = zone DESC, shift = 0 DESC, place, shift) AS rn
+      FROM p WHERE n >= 12 AND (n - same) * 10 <= n)
+SELECT d.zone, d.date,
+       CASE WHEN r.place = d.zone AND r.shift = 0 THEN 'right' WHEN r.place IS NOT NULL THEN 'misfiled' ELSE 'unknown' END AS verdict,
+       r.place AS true_zone, r.shift AS shift_hours
+FROM (SELECT DISTINCT zone, date FROM i) d LEFT JOIN fits r ON r.zone = d.zone AND r.date = d.date AND r.rn = 1
+"""
+
 STATEMENTS = {
+    "forecast_bands": FORECAST_BANDS_SQL,
+    "misfiled_imports": MISFILED_IMPORTS_SQL,
     "late_delivery_alerts": LATE_DELIVERY_ALERTS_SQL,
     "refresh_daily_means": REFRESH_DAILY_MEANS_SQL,
     "reconcile_sources": RECONCILE_SOURCES_SQL,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spotframe.operators import (
     analytics, audit, backtest, clean, day_ahead, grid, merge, month_sketches, payloads, regimes, requests, rolling,
-    select,
+    select, zone_groups,
 )
 from spotframe.plans import gold, ingest
 from spotframe.session import scratch_dir, use_utc
@@ -179,6 +179,11 @@ def price_regimes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regimes.price_regimes(_prices(spark, tables_dir))
 
 
+def zone_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three groups of zones by the shape of their price day."""
+    return zone_groups.zone_groups(_prices(spark, tables_dir))
+
+
 # Rolling statistics and anomalies.
 
 def rolling_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,6 +249,11 @@ def backtest_lag_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.lag_comparison(_prices(spark, tables_dir))
 
 
+def forecast_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every backtest forecast with the range that nine in ten prices should fall in."""
+    return backtest.forecast_bands(backtest.walk_forward(_prices(spark, tables_dir)))
+
+
 def point_in_time_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backtest over delivered prices, each forecast with only what was known when it was made."""
     return backtest.point_in_time_backtest(_table(spark, tables_dir, "raw_prices"))
@@ -298,6 +308,14 @@ def refresh_daily_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_means.upsert_with_means(spark, path, means, batch)
 
 
+def misfiled_imports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imported days whose prices belong to another zone or hour, judged by the merged price table."""
+    stored = _table(spark, tables_dir, "spot_prices")
+    batch = store.conform_prices(clean.clean_prices(_table(spark, tables_dir, "raw_prices")))
+    known = merge.append_rows(merge.unmatched_rows(stored, batch), batch)
+    return audit.misfiled_days(_table(spark, tables_dir, "imported_prices"), known)
+
+
 def reconcile_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intervals whose stored, imported, delivered and archived prices disagree."""
     conform = store.conform_prices
