@@ -17,13 +17,16 @@ def render_as(turns: list[tuple[str, str]], speaker: str) -> tuple[str, list[dic
     """One dialogue text in which ``speaker`` is the assistant, and the spans to train on.
 
     Others appear as users with their name; system turns keep their role.
+    The beginning of a mark in a text or name is written ``<\\|``, so neither
+    can pass for a turn.
     Spans are code points of the speaker's words and the mark that ends them.
     """
     parts: list[str] = []
     spans: list[dict[str, int]] = []
     at = 0
     for role, text in turns:
-        head = "assistant" if role == speaker else SYSTEM if role == SYSTEM else f"user name={role}"
+        text, name = text.replace("<|", "<\\|"), role.replace("<|", "<\\|")
+        head = "assistant" if role == speaker else SYSTEM if role == SYSTEM else f"user name={name}"
         opening, body = f"<|{head}|>\n", f"{text}<|end|>\n"
         if role == speaker:
             spans.append({"start": at + len(opening), "end": at + len(opening) + len(body) - 1})

@@ -63,13 +63,14 @@ class SecretFormats:
 
 def fit_formats(
     docs: DataFrame, key: str = "doc_id", text: str = "text",
-    max_documents: int = 50_000, max_examples: int = 2000, margin: float = 8.0,
+    max_documents: int = 50_000, max_examples: int = 2000, max_length: int = 256,
+    margin: float = 8.0,
 ) -> SecretFormats | None:
     """Infer credential formats from the spans that the fixed patterns label.
 
     Reads at most about ``max_documents`` whole texts and learns from at most
-    ``max_examples`` distinct strings of each kind.  Without any labelled
-    credential there is no model.
+    ``max_examples`` distinct strings of each kind, none longer than
+    ``max_length``.  Without any labelled credential there is no model.
     """
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +83,7 @@ def fit_formats(
             yield pd.DataFrame(found, columns=["kind", "example"])
 
     texts = bounded_sample(docs, key, max_documents).select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    labelled = texts.mapInPandas(label, "kind string, example string").where(F.length("example") <= 256).distinct()
+    labelled = texts.mapInPandas(label, "kind string, example string").where(F.length("example") <= max_length).distinct()
     # Spark ranks within each task first, so few examples are shuffled.
     order = Window.partitionBy("kind").orderBy(F.xxhash64("example"), "example")
     drawn = labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_examples)

@@ -11,7 +11,7 @@ from spotframe.llm import (
     chat, credentials, language, mixing, packing, quality, quality_rules, sharding, simhash,
     subword_lm, token_alignment, vector_index,
 )
-from spotframe.llm.rows import cut_lineage, held_out
+from spotframe.llm.rows import held_out
 from spotframe.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -109,10 +109,7 @@ def label_domains(labels: DataFrame) -> DataFrame:
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often to use each document so that the domains' expected tokens meet their shares."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    model = mixing.fit_domains(docs, label_domains(labels), "domain")
-    judged = cut_lineage(mixing.add_domains(docs, model).select("doc_id", "n_tokens", "domains"))
-    mixture = mixing.fit_mixture(judged, model.domains, DOMAIN_SHARES)
-    return mixing.add_rates(judged, mixture)
+    return mixing.document_rates(docs, label_domains(labels), "domain", DOMAIN_SHARES)
 
 
 def token_alignment_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def fit_domains(
             yield pd.Series([sorted(set(TERM.findall(value))) for value in batch.fillna("")], dtype="object")
 
     # At most max_labels rows are broadcast, so the documents stay where they are.
-    rows = docs.join(F.broadcast(drawn), F.col(key) == F.col("_key")).select("domain", terms(text).alias("terms"))
+    texts = docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
+    rows = texts.join(F.broadcast(drawn), F.col("_doc") == F.col("_key")).select("domain", terms("_text").alias("terms"))
     rows = rows.persist()
     domains = [row["domain"] for row in rows.select("domain").distinct().orderBy("domain").collect()]
     if len(domains) < 2:
@@ -234,6 +235,25 @@ def add_rates(judged: DataFrame, mixture: Mixture, key: str = "doc_id") -> DataF
     return _with_copies(judged.withColumn("rate", rate.asNondeterministic()(F.col("domains"))), key)
 
 
+def document_rates(
+    docs: DataFrame, labels: DataFrame, domain: str, targets: Mapping[str, float], key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """How often to use each row of ``docs`` so that the domains' expected tokens meet ``targets``.
+
+    Returns the key, ``n_tokens``, ``domains`` (the posterior of each domain),
+    ``rate`` and ``copies``.  Null texts have no token.  Without any labelled
+    document every row has the rate 1 and no posterior.
+    """
+    model = fit_domains(docs, labels, domain, key, text)
+    if model is None:
+        counted = add_domains(docs, DomainModel(["unlabelled"], np.zeros(1), {}), text).select(key, "n_tokens")
+        return counted.withColumns({
+            "domains": F.lit(None).cast("array<double>"), "rate": F.lit(1.0), "copies": F.lit(1),
+        })
+    judged = cut_lineage(add_domains(docs, model, text).select(key, "n_tokens", "domains"))
+    return add_rates(judged, fit_mixture(judged, model.domains, targets), key)
+
+
 def _with_copies(rated: DataFrame, key: str) -> DataFrame:
     draw = F.pmod(F.xxhash64(F.lit("copies"), key), F.lit(1 << 20)) / (1 << 20)
     return rated.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int"))
@@ -247,6 +267,7 @@ def mix_documents(
 
     Keeps the columns of ``docs``.  A document with ``copies`` n appears n
     times.  The total grows as far as the domain ``whole`` needs for a rate of 1.
+    Null texts have no token and are judged like empty ones.
     Without any labelled document all rows stay as they are.
     """
     model = fit_domains(docs, labels, domain, key, text)

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotframe.llm.rows import bounded_sample
+from spotframe.llm.rows import bounded_sample, cut_lineage
 
 #: A condition is (statistic, is_above, threshold); a rule is a set of them that must all hold.
 Rule = frozenset[tuple[str, bool, float]]
@@ -90,10 +90,12 @@ def fit_quality(
     chosen = bounded_sample(labels.where(F.col(label).isin(0, 1)), key, max_labels)
     chosen = chosen.select(F.col(key).alias("_key"), F.col(label).cast("double").alias("label"))
     # The chosen labels are bounded by max_labels, so the documents stay where they are.
-    rows = documents.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
+    texts = documents.select(F.col(key).alias("_doc"), F.col(text).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_key"))
     shares = statistic_shares()
-    rows = rows.select("label", *[c.alias(n) for n, c in text_statistics(F.col(text)).items()])
-    rows = rows.select("label", *[c.alias(n) for n, c in shares.items()]).coalesce(8).persist()
+    rows = rows.select("label", *[c.alias(n) for n, c in text_statistics(F.col("_text")).items()])
+    # Written before it is brought together, so that all tasks take part in reading the documents.
+    rows = cut_lineage(rows.select("label", *[c.alias(n) for n, c in shares.items()])).coalesce(8).persist()
     try:
         classes = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
         if len(classes) < 2:

@@ -65,12 +65,12 @@ def _centres(points: np.ndarray, number: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
+def usable_vectors(table: DataFrame, key: str, vector: str, size: int | None = None) -> DataFrame:
     """Rows ``(vec_id, vector)`` that can be compared, with vectors as doubles.
 
     Left out: null and zero vectors, those holding null, NaN or infinite
-    values, those whose length is not the table's most common one, and rows
-    without a key.
+    values, those whose length is not ``size`` (by default the table's most
+    common one), and rows without a key.
     """
     value = F.col("vector")
     rows = table.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")).where(
@@ -78,8 +78,10 @@ def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
         & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(value, lambda x: x != 0)
     )
-    common = rows.groupBy(F.size(value).alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size(value) == (common["size"] if common else 0))
+    if size is None:
+        common = rows.groupBy(F.size(value).alias("size")).count().orderBy(F.desc("count"), "size").first()
+        size = common["size"] if common else 0
+    return rows.where(F.size(value) == size)
 
 
 def fit_index(vectors: DataFrame, centroids: int = 64, max_rows: int = 20_000) -> MultiIndex | None:
@@ -100,6 +102,7 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the exact
     distance).  Ties go to the smaller id; a row is never its own neighbour.
+    Of several queries with one id, one counts; rows of the table each count.
     Every usable row is indexed.  A query meets the cells of the multi-index
     in order of their summed centroid distance until they hold ``share`` of
     all rows, and all rows of these cells are ranked by exact distance.
@@ -109,11 +112,12 @@ def nearest_neighbours(
     """
     spark = table.sparkSession
     rows = cut_lineage(usable_vectors(table, key, vector))
-    asked = cut_lineage(usable_vectors(queries, key, vector))
     model = spark.sparkContext.broadcast(fit_index(rows))
     result = "query_id long, vec_id long, score double"
     if model.value is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size = model.value.first.shape[1] + model.value.second.shape[1]
+    asked = cut_lineage(usable_vectors(queries, key, vector, size).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
     @F.pandas_udf("int")
     def cell(vectors: pd.Series) -> pd.Series:
