@@ -44,7 +44,7 @@ class CoverTree:
     ``leaf`` points or only equal ones.
     """
 
-    def __init__(self, points: np.ndarray, norm: float, leaf: int = 256, fanout: int = 16) -> None:
+    def __init__(self, points: np.ndarray, norm: float, leaf: int = 1024, fanout: int = 16) -> None:
         augmented = augment(points, norm)
         self.norm, self.order = norm, np.arange(len(points))
         centres, spans, children = [augmented[0]], [(0, len(points))], [(0, 0)]

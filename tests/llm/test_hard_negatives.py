@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from spotframe.llm import hard_negatives
+from spotframe.llm.cover_tree import CoverTree
 
 SCHEMA = "vec_id long, embedding array<double>, label int, note string"
 
@@ -41,3 +42,19 @@ def test_few_or_no_rows(spark):
     assert hard_negatives.mine_hard_negatives(none, none).count() == 0
     alone = spark.createDataFrame([(0, [1.0, 0.0], 1, ""), (1, [1.0, 0.0], 2, "")], SCHEMA)
     assert hard_negatives.mine_hard_negatives(alone, alone).count() == 0
+
+
+def test_the_tree_finds_the_best_points_of_every_window():
+    rng = np.random.default_rng(2)
+    points = np.floor(rng.normal(0, 4, (3000, 4)) + 30 * rng.integers(-2, 3, (3000, 1)))
+    norm = np.sqrt((points**2).sum(axis=1)).max()
+    tree = CoverTree(points, norm, leaf=20, fanout=4)
+    assert sorted(tree.order) == list(range(3000)) and len(tree.spans) > 100
+    ids, allowed = tree.order, tree.order % 3 > 0
+    for query in points[::300]:
+        scores = points @ query
+        low, high = np.array([-np.inf, 0.0, scores.max() / 2]), np.array([np.inf, scores.max() / 3, scores.max() / 1.5])
+        found = tree.search(query, allowed, ids, low.copy(), high, np.full(3, -np.inf), 7)
+        for a, b, (names, best) in zip(low, high, found):
+            fits = [i for i in np.lexsort((np.arange(3000), -scores)) if i % 3 and a <= scores[i] <= b][:7]
+            assert names.tolist() == fits and best.tolist() == scores[fits].tolist()
