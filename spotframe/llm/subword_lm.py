@@ -192,6 +192,17 @@ class Totals:
         return log10((n + 0.1) / (self.tokens + 0.1 * (distinct + 1)))
 
 
+def common_count(words: DataFrame, most: int) -> float:
+    """A count that at most ``most`` words reach, from the number of words per eighth of a doubling of ``n``."""
+    size = F.floor(8 * F.log2("n"))
+    reached = 0
+    for row in words.where("n > 0").groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        reached += row["count"]
+        if reached > most:
+            return 2 ** ((row["size"] + 1) / 8)
+    return 1
+
+
 def score_texts(
     docs: DataFrame, piece_file: str, learned: str, key: str = "doc_id", text: str = "text", rounds: int = 1,
     common_words: int = 100_000,
@@ -212,8 +223,8 @@ def score_texts(
     each count in learning.  Without rows to learn from, words are spelled with
     the vocabulary's own weights.
 
-    The ``common_words`` most frequent words reach every task; texts meet the
-    scores of all others in a join, in which no word is common.
+    Up to ``common_words`` of the most frequent words reach every task; texts
+    meet the scores of all others in a join, in which no word is common.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
@@ -231,7 +242,7 @@ def score_texts(
             yield batch
 
     judged = cut_lineage(words.mapInPandas(judge, "word binary, n long, base double, score double"))
-    common = judged.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    common = judged.where(F.col("n") >= common_count(judged, common_words)).toPandas()
     common = spark.sparkContext.broadcast(
         {bytes(word): (n > 0, base, score) for word, n, base, score in common.itertuples(index=False)}
     )
