@@ -87,14 +87,13 @@ def replace_months(rows: DataFrame, path: str, schema: StructType) -> None:
 
     ``schema`` is the table's, with its month.  A stop before the pending copy
     is complete leaves the table as it was; after that, ``finish_merge``
-    completes the replacement.
+    completes the replacement.  The copy is one file per task, not one per
+    task and month.
     """
     (
         rows.withColumn(MONTH, month_of("time_start"))
         .repartition(write_parallelism(rows.sparkSession), MONTH, "zone")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(MONTH)
         .parquet(_pending(path))
     )
     finish_merge(rows.sparkSession, path, schema)
@@ -118,11 +117,9 @@ def finish_merge(spark: SparkSession, path: str, schema: StructType) -> None:
     )
     # An empty copy without the mark of a complete one.
     (
-        spark.createDataFrame([], schema)
+        spark.range(0)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        .partitionBy(MONTH)
         .parquet(pending)
     )
 
