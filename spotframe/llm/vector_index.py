@@ -84,19 +84,43 @@ def usable_vectors(table: DataFrame, key: str, vector: str, size: int | None = N
     return rows.where(F.size(value) == size)
 
 
-def fit_index(vectors: DataFrame, centroids: int = 64, max_rows: int = 20_000) -> MultiIndex | None:
-    """Learn both sets of centroids from at most about ``max_rows`` vectors; None without vectors."""
+def fit_index(vectors: DataFrame, max_rows: int = 20_000, max_centroids: int = 512) -> tuple[MultiIndex, np.ndarray] | None:
+    """Learn both sets of centroids from at most about ``max_rows`` vectors; None without vectors.
+
+    The number of centroids grows with the table, from 64 to ``max_centroids``
+    for each half, so cells become finer as rows become more.  The vectors
+    learned from are returned too.
+    """
+    centroids = min(max(int(vectors.count() ** 0.45), 64), max_centroids)
     sample = bounded_sample(vectors, "vec_id", max_rows).orderBy("vec_id").toPandas()
     if sample.empty:
         return None
     points = np.stack(sample["vector"])
     cut = points.shape[1] // 2
-    return MultiIndex(_centres(points[:, :cut], centroids), _centres(points[:, cut:], centroids))
+    return MultiIndex(_centres(points[:, :cut], centroids), _centres(points[:, cut:], centroids)), points
+
+
+def needed_share(index: MultiIndex, points: np.ndarray, k: int, recall: float, probes: int = 400) -> float:
+    """The share of all rows that a query has to meet to find ``recall`` of its ``k`` nearest.
+
+    Measured on up to ``probes`` of the ``points`` against all of them.  In a
+    table larger than ``points`` the nearest rows lie closer, so less is enough.
+    """
+    first, second = index.halves(points)
+    own_first, own_second = first.argmin(axis=1), second.argmin(axis=1)
+    met = []
+    for probe in np.linspace(0, len(points) - 1, min(probes, len(points)), dtype=int):
+        far = ((points - points[probe]) ** 2).sum(axis=1)
+        far[probe] = np.inf
+        turn = first[probe][own_first] + second[probe][own_second]
+        for near in far.argsort()[: min(k, len(points) - 1)]:
+            met.append((turn <= turn[near]).mean())
+    return float(np.quantile(met, recall)) if met else 1.0
 
 
 def nearest_neighbours(
     table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 10,
-    share: float = 0.45, slice_rows: int = 50_000, query_rows: int = 8192,
+    recall: float = 0.94, share: float | None = None, slice_rows: int = 50_000, query_rows: int = 8192,
 ) -> DataFrame:
     """The ``k`` nearest rows of ``table`` found for each row of ``queries``, by Euclidean distance.
 
@@ -105,17 +129,22 @@ def nearest_neighbours(
     Of several queries with one id, one counts; rows of the table each count.
     Every usable row is indexed.  A query meets the cells of the multi-index
     in order of their summed centroid distance until they hold ``share`` of
-    all rows, and all rows of these cells are ranked by exact distance.
+    all rows, and all rows of these cells are ranked by exact distance.  By
+    default the share is measured on the vectors that the index learned from,
+    so that about ``recall`` of the true neighbours are found.
 
     Rows and queries are dealt into slices of bounded size, and each task
     searches one slice of rows for one slice of queries.
     """
     spark = table.sparkSession
     rows = cut_lineage(usable_vectors(table, key, vector))
-    model = spark.sparkContext.broadcast(fit_index(rows))
     result = "query_id long, vec_id long, score double"
-    if model.value is None:
+    fitted = fit_index(rows)
+    if fitted is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    if share is None:
+        share = needed_share(*fitted, k, recall)
+    model = spark.sparkContext.broadcast(fitted[0])
     size = model.value.first.shape[1] + model.value.second.shape[1]
     asked = cut_lineage(usable_vectors(queries, key, vector, size).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
