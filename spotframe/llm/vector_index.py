@@ -185,11 +185,14 @@ def nearest_neighbours(
         return pd.concat(found)
 
     row_slices = -(-int(sizes.sum()) // slice_rows)
-    query_slices = max(-(-asked.count() // query_rows), 1)
+    queries_asked = max(asked.count(), 1)
+    query_slices = -(-queries_asked // query_rows)
     dealt_rows = indexed.withColumn("x", F.pmod(F.xxhash64("vec_id"), F.lit(row_slices))).withColumn(
         "y", F.explode(F.expr(f"sequence(0L, {query_slices - 1}L)"))
     )
-    dealt_queries = asked.withColumn("reach", reach("vector")).withColumn(
+    # Queries are few bytes but much work, so their tasks are counted in rows.
+    spread = asked.repartition(-(-queries_asked // 128), "vec_id")
+    dealt_queries = spread.withColumn("reach", reach("vector")).withColumn(
         "y", F.pmod(F.xxhash64("vec_id"), F.lit(query_slices))
     ).withColumn("x", F.explode(F.expr(f"sequence(0L, {row_slices - 1}L)")))
     found = dealt_rows.groupBy("x", "y").cogroup(dealt_queries.groupBy("x", "y")).applyInPandas(search, result)
