@@ -23,6 +23,9 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 # it raises on transport failures such as timeouts and resets.
 Transport = Callable[[str, float], tuple[int, str]]
 
+# Requests whose responses a task holds before it hands them on.
+RESPONSES_HELD = 100
+
 FETCH_SCHEMA = StructType(
     [
         StructField("day", DateType()),
@@ -78,13 +81,15 @@ def fetch_payloads(
 
     ``max_parallel`` caps the concurrent tasks, and with them the load on
     the public service.  Requests run one at a time inside a task, with
-    Arrow batches carrying rows between the JVM and Python.
+    Arrow batches carrying rows between the JVM and Python.  Responses leave a
+    task in small batches, so its memory does not grow with its requests.
     """
     send = transport or urllib_transport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield _fetch_rows(rows, send, timeout_s)
+            for at in range(0, len(rows), RESPONSES_HELD):
+                yield _fetch_rows(rows.iloc[at : at + RESPONSES_HELD], send, timeout_s)
 
     requests = manifest.select(F.col("day").cast("date"), "zone", "url").repartition(max_parallel)
     return requests.mapInPandas(run, FETCH_SCHEMA)

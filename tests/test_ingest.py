@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from spotframe.operators import select
 from spotframe.plans import ingest
 from spotframe.sources import bronze
+from spotframe.sources.fetch import fetch_payloads
 from spotframe.sources.tables import scan_prices
 from tests.fixtures import stored
 
@@ -61,6 +62,26 @@ def test_whole_load(spark, tmp_path):
     assert sorted(r[:6] for r in scan_prices(spark, store_path).collect()) == before
 
 
+class _Body(str):
+    held = 0
+
+    def __del__(self):
+        _Body.held -= 1
+
+
+def _held_responses(url, timeout):
+    # A made-up price service that answers with the number of its responses still in memory.
+    _Body.held += 1
+    return 200, _Body(_Body.held)
+
+
+def test_fetching_holds_few_responses_at_a_time(spark):
+    requests = spark.range(3000).selectExpr("DATE'2025-01-01' AS day", "'NO1' AS zone", "string(id) AS url")
+    fetched = fetch_payloads(requests, _held_responses, max_parallel=1).selectExpr("count(DISTINCT url) n", "max(int(body)) held")
+    n, held = fetched.first()
+    assert n == 3000 and held < 500
+
+
 def test_raw_price_view(spark):
     df = stored(spark, {"NO1": [(0, 1.0), (2, 2.0)], "NO2": [(2, 3.0)]})
     view = select.raw_price_view(df).collect()
