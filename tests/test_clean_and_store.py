@@ -189,3 +189,5 @@ def test_archive_keeps_good_payloads_and_rewrites_only_written_folders(spark, tm
     bronze.write_bronze(later, path)
     got = {str(r["day"]): r["payload"] for r in bronze.read_bronze(spark, path).collect()}
     assert got == {"2025-01-01": "[1]", "2025-01-02": "[3]"}
+    folders = [files for folder, _, files in os.walk(path) if "zone=" in folder]
+    assert [len(files) for files in folders] == [1, 1]
