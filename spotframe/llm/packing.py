@@ -7,6 +7,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 from unicodedata import is_normalized
 
@@ -20,6 +21,7 @@ from spotframe.llm.token_alignment import byte_level_letters
 
 CACHED_WORDS = 120_000
 CACHED_WORD_CHARS = 64
+CACHED_MARKS = 3
 WORD_END = "\0"
 
 
@@ -36,35 +38,45 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters, self.is_last = letter_merges(tokenizer_file)
-        #: Marks that are a token of their own after a letter.
-        self.marks = {mark: pack("<I", *self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ".,"}
+        self.closing: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as consecutive little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [lower_ascii(text).replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            # Words in use move over from the older half of the cache.
             self.older, self.known = self.known, {}
             new = set().union(*split)
-            self.known.update({word: self.older[word] for word in new.intersection(self.older)})
-            new.difference_update(self.known)
-        self.known.update(self._tokenize(list(new)))
+        # Words in use move over from the older half of the cache.
+        self.known.update({word: self.older.pop(word) for word in new.intersection(self.older)})
+        new.difference_update(self.known)
+        self._learn(new)
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
         for word in [word for word in new if len(word) > CACHED_WORD_CHARS]:
             del self.known[word]
 
-    def _tokenize(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word; those of letters, with or without a closing mark, are merged together in one run.
+    def _closing_ids(self, marks: str) -> bytes:
+        """Ids of the marks that close a word; short ones are remembered."""
+        if marks in self.closing:
+            return self.closing[marks]
+        found = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        ids = pack(f"<{len(found)}I", *found)
+        if len(marks) <= CACHED_MARKS:
+            self.closing[marks] = ids
+        return ids
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; those of letters, with or without closing marks, are merged in one run.
 
-        Only A-Z are lowered here; words with other capitals are left to the tokenizer.
+        Marks after a letter are tokens of their own.  Only A-Z are lowered
+        here; words with other capitals are left to the tokenizer.
         """
         plain, stems, rest = [], [], []
         for word in words:
-            stem = word[:-1] if word[-1:] in self.marks else word
+            stem = word.rstrip(punctuation)
             if stem.isalpha() and (stem.isascii() or stem.islower() and is_normalized("NFC", stem)):
                 plain.append(word)
                 stems.append(stem)
@@ -72,11 +84,28 @@ class WordEncoder:
                 rest.append(word)
         merged = self.letters.encode_to_numpy(WORD_END.join([*stems, ""]).lower()).astype("<u4")
         ends = (4 * np.flatnonzero(self.is_last[merged]) + 4).tolist()
-        merged, marks = merged.tobytes(), self.marks
-        ids = {word: merged[start:end] + marks.get(word[-1], b"") for word, start, end in zip(plain, [0, *ends], ends)}
+        merged, known = merged.tobytes(), self.known
+        start = 0
+        for word, stem, end in zip(plain, stems, ends):
+            if word is stem:
+                known[word] = merged[start:end]
+            else:
+                known[word] = merged[start:end] + self._closing_ids(word[len(stem) :])
+            start = end
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            ids[word] = pack(f"<{len(found.ids)}I", *found.ids)
-        return ids
+            known[word] = pack(f"<{len(found.ids)}I", *found.ids)
+
+
+def lower_ascii(text: str) -> str:
+    """``text`` with A-Z lowered, unless that could change its tokens.
+
+    Special tokens are told apart by case, and a combining accent may join a
+    small letter but not its capital.
+    """
+    spelled = text.encode()
+    if b"<|" in spelled or b"\xcc" in spelled or b"\xcd" in spelled:
+        return text
+    return spelled.lower().decode()
 
 
 def letter_merges(tokenizer_file: str):
